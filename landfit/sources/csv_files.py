@@ -44,5 +44,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with the declared schema."""
-    options = dict(_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+    # An unquoted empty field reads as the parser's null marker (a NUL character,
+    # which never occurs in text), so only quoted "" comes back as empty text.
+    options = dict(_OPTIONS, nullValue="\u0000", emptyValue="", multiLine="true", mode="FAILFAST")
     return spark.read.schema(schema).options(**options).csv(folder)

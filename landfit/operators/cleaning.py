@@ -129,12 +129,12 @@ def rejection_reason(line: Column, layout: LineLayout) -> Column:
     return _reason(F.size(fields), layout.width, _CHECKS[layout.table](f))
 
 
-def parse_cars(data_lines: DataFrame) -> DataFrame:
+def parse_cars(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Survey lines with ``reason`` and the typed car columns."""
     _, f = _fields_of(CARS)
     hp = f["horsepower"]
     return data_lines.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", *extra,
         rejection_reason(F.col("line"), CARS).alias("reason"),
         text.parse_number(f["mpg"]).alias("mpg"),
         text.parse_number(f["cylinders"]).alias("cylinders"),
@@ -148,11 +148,11 @@ def parse_cars(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_clients(data_lines: DataFrame) -> DataFrame:
+def parse_clients(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Contact lines with ``reason`` and the typed client columns."""
     _, f = _fields_of(CLIENTS)
     return data_lines.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", *extra,
         rejection_reason(F.col("line"), CLIENTS).alias("reason"),
         text.parse_number(f["age"]).alias("age"),
         text.parse_number(f["balance"]).alias("balance"),
@@ -164,11 +164,11 @@ def parse_clients(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_prices(data_lines: DataFrame) -> DataFrame:
+def parse_prices(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Price-list lines with ``reason`` and the typed price columns."""
     _, f = _fields_of(PRICES)
     return data_lines.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", *extra,
         rejection_reason(F.col("line"), PRICES).alias("reason"),
         *[f[name].alias(name) for name in PRICES.fields[:7]],
         text.parse_whole(f["hp"]).alias("hp"),

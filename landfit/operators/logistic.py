@@ -96,12 +96,15 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
     return [(INTERCEPT, float(intercept))] + [(f, float(v)) for f, v in zip(features, weights)]
 
 
-def logistic_scores(df: DataFrame, coefficients: Coefficients) -> list[Column]:
+def logistic_columns(coefficients: Coefficients) -> tuple[Column, Column, Column]:
     """margin, probability and predicted class (1.0 when probability > 0.5)."""
     margin = linear_predictor(coefficients)
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    return [
-        margin.alias("margin"),
-        probability.alias("probability"),
-        F.when(probability > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-    ]
+    prediction = F.when(probability > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
+    return margin, probability, prediction
+
+
+def logistic_scores(df: DataFrame, coefficients: Coefficients) -> list[Column]:
+    """The columns of ``logistic_columns`` named margin, probability, prediction."""
+    margin, probability, prediction = logistic_columns(coefficients)
+    return [margin.alias("margin"), probability.alias("probability"), prediction.alias("prediction")]

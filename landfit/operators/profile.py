@@ -38,7 +38,8 @@ def _pearson(y: str, x: str) -> Column:
                          F.sqrt(F.regr_sxx(F.col(y), F.col(x)) * F.regr_syy(F.col(y), F.col(x))))
     if x == y:
         return F.when(value.isNotNull(), F.lit(1.0))
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value))
+    # Rounding can push |r| a hair above 1; greatest/least skip nulls, so guard them.
+    return F.when(value.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value)))
 
 
 def target_correlation(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # A finite decimal literal once surrounding white space is trimmed: optional
 # sign, digits, an optional fraction, an optional exponent (18, 27.5, -3, 3.5e3).
-NUMBER_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\s*$"
 
 # A whole number once surrounding white space is trimmed: optional sign and digits.
-WHOLE_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+WHOLE_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -76,16 +76,20 @@ def is_number(text: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """The value of a finite decimal literal as a double, else null."""
-    core = F.regexp_extract(_col(text), NUMBER_PATTERN, 1)
-    value = F.when(core != "", core).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    """The value of a finite decimal literal as a double, else null.
+
+    The pattern guards the format; Spark's cast (which trims white space and
+    rounds correctly) gives the value, and overflow to infinity is rejected.
+    """
+    c = _col(text)
+    value = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_whole(text: Column | str) -> Column:
     """The value of a whole number as a 32-bit integer, else null."""
-    core = F.regexp_extract(_col(text), WHOLE_PATTERN, 1)
-    return F.when(core != "", core).try_cast("int")
+    c = _col(text)
+    return F.when(c.rlike(WHOLE_PATTERN), c.try_cast("int"))
 
 
 def unquote(text: Column | str) -> Column:

@@ -36,11 +36,6 @@ CLEAN_PRICES_COLUMNS = ("file_name", "line_no", "make", "fuel_type", "aspiration
 BAD_LINES_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
-def _fields_of(layout: LineLayout) -> tuple[Column, dict[str, Column]]:
-    fields = text.split_fields("line")
-    return fields, {name: text.field(fields, i) for i, name in enumerate(layout.fields)}
-
-
 def _reason(n_fields: Column, width: int, checks: list[tuple[str, Column]]) -> Column:
     """too_few_fields, else bad_<first failing check in position order>, else null."""
     expr = F.when(n_fields < width, F.lit("too_few_fields"))
@@ -87,96 +82,108 @@ def encode_flag(fields: DataFrame) -> DataFrame:
 
 
 # --- whole-line parsers ----------------------------------------------------------------
+#
+# A line is split once into ``_f``; the reject reason and the typed values are
+# projections of that array.
+
+def with_fields(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """key, line, extra columns and ``_f``, the line split at every comma.
+
+    ``_f`` is produced by a generator (``inline`` of a one-element array).  A
+    filter on the parse results, such as ``reason IS NULL``, is pushed down to
+    just above the generator and reads ``_f``; without it Catalyst would
+    substitute the split into the pushed filter and split each line once per
+    field it checks.
+    """
+    fields = F.struct(text.split_fields("line").alias("_f"))
+    return lines.select("file_name", "line_no", "line", *extra, F.inline(F.array(fields)))
 
-def _car_checks(f: dict[str, Column]) -> list[tuple[str, Column]]:
-    hp = f["horsepower"]
-    return [
-        ("mpg", text.is_number(f["mpg"])),
-        ("cylinders", text.is_number(f["cylinders"])),
-        ("displacement", text.is_number(f["displacement"])),
-        ("horsepower", text.is_number(hp) | (hp == F.lit(HORSEPOWER_UNKNOWN))),
-        ("weight", text.is_number(f["weight"])),
-        ("acceleration", text.is_number(f["acceleration"])),
-        ("modelyear", text.is_number(f["modelyear"])),
-    ]
+
+def _get(i: int) -> Column:
+    return text.field(F.col("_f"), i)
 
 
-def _client_checks(f: dict[str, Column]) -> list[tuple[str, Column]]:
-    return [("age", text.is_number(f["age"])), ("balance", text.is_number(f["balance"]))]
+def _missing(c: Column) -> Column:
+    return (c == F.lit("?")) | (c == F.lit(""))
 
 
-def _optional_whole_ok(c: Column) -> Column:
-    return text.parse_whole(c).isNotNull() | (c == F.lit("?")) | (c == F.lit(""))
+def _checks(layout: LineLayout) -> list[tuple[str, Column]]:
+    """(name, acceptable) for the checked fields of a layout, in position order."""
+    def number(name: str) -> Column:
+        return text.parse_number(_get(layout.position(name))).isNotNull()
 
+    def whole(name: str) -> Column:
+        return text.parse_whole(_get(layout.position(name))).isNotNull()
 
-def _price_checks(f: dict[str, Column]) -> list[tuple[str, Column]]:
+    if layout is CARS:
+        hp = _get(CARS.position("horsepower"))
+        return [(n, number(n) | (hp == F.lit(HORSEPOWER_UNKNOWN)) if n == "horsepower" else number(n))
+                for n in CARS_NUMERIC]
+    if layout is CLIENTS:
+        return [("age", number("age")), ("balance", number("balance"))]
     return [
-        ("hp", _optional_whole_ok(f["hp"])),
-        ("rpm", text.parse_whole(f["rpm"]).isNotNull()),
-        ("mpg_city", text.parse_whole(f["mpg_city"]).isNotNull()),
-        ("mpg_hwy", text.parse_whole(f["mpg_hwy"]).isNotNull()),
-        ("price", _optional_whole_ok(f["price"])),
+        ("hp", whole("hp") | _missing(_get(PRICES.position("hp")))),
+        ("rpm", whole("rpm")),
+        ("mpg_city", whole("mpg_city")),
+        ("mpg_hwy", whole("mpg_hwy")),
+        ("price", whole("price") | _missing(_get(PRICES.position("price")))),
     ]
 
 
-_CHECKS = {CARS.table: _car_checks, CLIENTS.table: _client_checks, PRICES.table: _price_checks}
-
-
-def rejection_reason(line: Column, layout: LineLayout) -> Column:
-    """Why a data line is rejected (too_few_fields or bad_<field>), null when clean."""
-    fields = text.split_fields(line)
-    f = {name: text.field(fields, i) for i, name in enumerate(layout.fields)}
-    return _reason(F.size(fields), layout.width, _CHECKS[layout.table](f))
+def reason_column(layout: LineLayout) -> Column:
+    """too_few_fields, bad_<first failing field> or null, computed from ``_f``."""
+    return _reason(F.size("_f"), layout.width, _checks(layout))
+
+
+def typed_columns(layout: LineLayout) -> list[Column]:
+    """The typed clean columns (without the key), computed from ``_f``."""
+    if layout is CARS:
+        hp = _get(CARS.position("horsepower"))
+        out = []
+        for n in CARS_NUMERIC:
+            if n == "horsepower":
+                out.append(F.when(hp == F.lit(HORSEPOWER_UNKNOWN), F.lit(HORSEPOWER_FILL))
+                           .otherwise(text.parse_number(hp)).alias(n))
+            else:
+                out.append(text.parse_number(_get(CARS.position(n))).alias(n))
+        return out + [_get(CARS.position("name")).alias("name")]
+    if layout is CLIENTS:
+        def value(name: str) -> Column:
+            return text.unquote(_get(CLIENTS.position(name)))
+        return [
+            text.parse_number(_get(CLIENTS.position("age"))).alias("age"),
+            text.parse_number(_get(CLIENTS.position("balance"))).alias("balance"),
+            text.flag_unless(value("in_default")).alias("in_default"),
+            text.ordinal_code(value("education"), EDUCATION_CODES, OTHER_CODE).alias("education"),
+            text.flag_unless(value("loan")).alias("loan"),
+            text.ordinal_code(value("marital"), MARITAL_CODES, OTHER_CODE).alias("married"),
+            text.flag_unless(value("y")).alias("outcome"),
+        ]
+    return ([_get(i).alias(name) for i, name in enumerate(PRICES.fields[:7])]
+            + [text.parse_whole(_get(PRICES.position(n))).alias(n)
+               for n in ("hp", "rpm", "mpg_city", "mpg_hwy", "price")])
+
+
+def parse(data_lines: DataFrame, layout: LineLayout, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines with ``reason`` and the typed columns of the layout."""
+    return with_fields(data_lines, extra).select(
+        "file_name", "line_no", "line", *extra, reason_column(layout).alias("reason"),
+        *typed_columns(layout))
 
 
 def parse_cars(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Survey lines with ``reason`` and the typed car columns."""
-    _, f = _fields_of(CARS)
-    hp = f["horsepower"]
-    return data_lines.select(
-        "file_name", "line_no", "line", *extra,
-        rejection_reason(F.col("line"), CARS).alias("reason"),
-        text.parse_number(f["mpg"]).alias("mpg"),
-        text.parse_number(f["cylinders"]).alias("cylinders"),
-        text.parse_number(f["displacement"]).alias("displacement"),
-        F.when(hp == F.lit(HORSEPOWER_UNKNOWN), F.lit(HORSEPOWER_FILL))
-        .otherwise(text.parse_number(hp)).alias("horsepower"),
-        text.parse_number(f["weight"]).alias("weight"),
-        text.parse_number(f["acceleration"]).alias("acceleration"),
-        text.parse_number(f["modelyear"]).alias("modelyear"),
-        f["name"].alias("name"),
-    )
+    return parse(data_lines, CARS, extra)
 
 
 def parse_clients(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Contact lines with ``reason`` and the typed client columns."""
-    _, f = _fields_of(CLIENTS)
-    return data_lines.select(
-        "file_name", "line_no", "line", *extra,
-        rejection_reason(F.col("line"), CLIENTS).alias("reason"),
-        text.parse_number(f["age"]).alias("age"),
-        text.parse_number(f["balance"]).alias("balance"),
-        text.flag_unless(text.unquote(f["in_default"])).alias("in_default"),
-        text.ordinal_code(text.unquote(f["education"]), EDUCATION_CODES, OTHER_CODE).alias("education"),
-        text.flag_unless(text.unquote(f["loan"])).alias("loan"),
-        text.ordinal_code(text.unquote(f["marital"]), MARITAL_CODES, OTHER_CODE).alias("married"),
-        text.flag_unless(text.unquote(f["y"])).alias("outcome"),
-    )
+    return parse(data_lines, CLIENTS, extra)
 
 
 def parse_prices(data_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Price-list lines with ``reason`` and the typed price columns."""
-    _, f = _fields_of(PRICES)
-    return data_lines.select(
-        "file_name", "line_no", "line", *extra,
-        rejection_reason(F.col("line"), PRICES).alias("reason"),
-        *[f[name].alias(name) for name in PRICES.fields[:7]],
-        text.parse_whole(f["hp"]).alias("hp"),
-        text.parse_whole(f["rpm"]).alias("rpm"),
-        text.parse_whole(f["mpg_city"]).alias("mpg_city"),
-        text.parse_whole(f["mpg_hwy"]).alias("mpg_hwy"),
-        text.parse_whole(f["price"]).alias("price"),
-    )
+    return parse(data_lines, PRICES, extra)
 
 
 PARSERS = {CARS.table: parse_cars, CLIENTS.table: parse_clients, PRICES.table: parse_prices}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfit.operators import current as current_ops
-from landfit.operators.cleaning import rejection_reason
+from landfit.operators.cleaning import PARSERS
 from landfit.operators.lines import is_header
 from landfit.operators.model_terms import validate_model_terms as validate_terms
 from landfit.sources.landing import read_landing, read_model_terms, with_source
@@ -51,11 +51,13 @@ def file_audit(lines: DataFrame, layout: LineLayout) -> DataFrame:
         F.count_distinct("line").alias("texts"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
-        latest.alias("current"),
+        latest.alias("line"),
     )
-    header = is_header(F.col("current"), layout)
-    bad = ~header & rejection_reason(F.col("current"), layout).isNotNull()
-    per_line = per_line.select(
+    parsed = PARSERS[layout.table](
+        per_line, extra=("rows", "deliveries", "texts", "first_landed", "last_landed"))
+    header = is_header(F.col("line"), layout)
+    bad = ~header & F.col("reason").isNotNull()
+    per_line = parsed.select(
         "file_name", "rows", "first_landed", "last_landed",
         header.cast("long").alias("header"),
         (F.col("deliveries") >= 2).cast("long").alias("redelivered"),

@@ -43,7 +43,8 @@ def fields(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFram
 
 
 def parsed(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:
-    return cleaning.PARSERS[layout.table](data_lines(spark, tables_dir, layout))
+    """Current data lines with ``reason`` and the typed columns."""
+    return cleaning.parse(data_lines(spark, tables_dir, layout), layout)
 
 
 def clean(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:

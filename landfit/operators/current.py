@@ -21,13 +21,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str] = LINE_KEY,
                    order: Sequence[str] = LATEST_FIRST) -> DataFrame:
     """One row per key: the row that is greatest in ``order``.
 
-    Planned as a shuffle on the key followed by a per-partition sort; Spark
-    applies a partial group limit before the shuffle, so repeated keys are
-    thinned map-side.  The key (file, line number) spreads a hot file over
-    all partitions.
+    One hash shuffle on the key, then a sort and a row_number window inside
+    each partition.  The explicit repartition keeps Spark from adding a
+    partial top-1 sort before the shuffle: re-deliveries are rare (about one
+    line in a hundred), so that extra sort of every input split would cost
+    more than the few rows it saves.  Hashing on (file, line number) spreads a
+    very large file over all partitions.
     """
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    ranked = rows.repartition(*key).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

@@ -26,37 +26,66 @@ def _softplus(m: Column) -> Column:
     return F.when(m > 30, m).otherwise(F.log1p(F.exp(m)))
 
 
+def _newton_sums(data: DataFrame, design: list[Column], margin: Column) -> dict:
+    """One pass: log-likelihood, gradient and Hessian (upper triangle) at ``margin``."""
+    y = F.col("_y")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    w = p * (F.lit(1.0) - p)
+    r = y - p
+    n = len(design)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"),
+            F.sum(y * margin - _softplus(margin)).alias("ll")]
+    aggs += [F.sum(r * design[a]).alias(f"g{a}") for a in range(n)]
+    aggs += [F.sum(w * design[a] * design[b]).alias(f"h{a}_{b}") for a in range(n) for b in range(a, n)]
+    return data.agg(*aggs).first().asDict()
+
+
+def _unpack(row: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
+    grad = np.array([row[f"g{a}"] for a in range(n)], dtype=float)
+    hess = np.zeros((n, n))
+    for a in range(n):
+        for b in range(a, n):
+            hess[a, b] = hess[b, a] = row[f"h{a}_{b}"]
+    return grad, hess
+
+
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
-                 max_iter: int = 100, tol: float = 1e-10) -> Coefficients:
+                 max_iter: int = 100, tol: float = 1e-6) -> Coefficients:
     """Maximum-likelihood coefficients ``[("intercept", b), (feature, w), ...]``.
 
     Label 1.0 is the positive class.  Raises ValueError when there are no rows
     or only one class, where the maximiser does not exist.
+
+    Newton converges quadratically, so iteration stops once a step (in
+    standardised units) is below ``tol``: the step just taken leaves an error
+    of order tol².  The first pass starts from slopes of zero, where every row
+    has the same weight, so its Hessian also gives the feature means and
+    deviations used to standardise the later passes.
     """
     k = len(features)
-    data = df.select(F.col(label).cast("double").alias("_y"),
+    data = df.select(F.when(F.col(label) == 1.0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_y"),
                      *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = data.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("_y") == 1.0, 1).otherwise(0)).alias("pos"),
-            *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(k)],
-            *[F.stddev_pop(f"_x{i}").alias(f"s{i}") for i in range(k)],
-        ).first()
-        n, pos = stats["n"], stats["pos"] or 0
+        # Pass 1: probability 1/2 everywhere, weights 1/4, raw features.
+        raw = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(k)]
+        first = _newton_sums(data, raw, F.lit(0.0))
+        n, pos = first["n"], first["pos"] or 0.0
         if n == 0:
             raise ValueError("logistic fit needs at least one row; the input is empty")
         if pos == 0 or pos == n:
             raise ValueError("logistic fit needs both classes; the labels hold only one")
-        mean = np.array([stats[f"m{i}"] for i in range(k)], dtype=float)
-        scale = np.array([stats[f"s{i}"] or 0.0 for i in range(k)], dtype=float)
+        _, h_raw = _unpack(first, k + 1)
+        moments = h_raw / 0.25 / n                      # E[1], E[x_j], E[x_j x_k]
+        mean = moments[0, 1:].copy()
+        var = np.maximum(np.diag(moments)[1:] - mean ** 2, 0.0)
+        scale = np.sqrt(var)
         scale[scale == 0.0] = 1.0
-        z = [(F.col(f"_x{i}") - F.lit(mean[i])) / F.lit(scale[i]) for i in range(k)]
-        y = F.col("_y")
+        z = [(F.col(f"_x{i}") - F.lit(float(mean[i]))) / F.lit(float(scale[i])) for i in range(k)]
+        design = [F.lit(1.0)] + z
 
-        beta = np.zeros(k + 1)
         rate = pos / n
+        beta = np.zeros(k + 1)
         beta[0] = math.log(rate / (1.0 - rate))
         last_ll = -math.inf
         step = np.zeros(k + 1)
@@ -64,15 +93,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
             margin = F.lit(float(beta[0]))
             for i in range(k):
                 margin = margin + F.lit(float(beta[i + 1])) * z[i]
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-            w = p * (F.lit(1.0) - p)
-            r = y - p
-            zs = [F.lit(1.0)] + z
-            aggs = [F.sum(y * margin - _softplus(margin)).alias("ll")]
-            aggs += [F.sum(r * zs[a]).alias(f"g{a}") for a in range(k + 1)]
-            aggs += [F.sum(w * zs[a] * zs[b]).alias(f"h{a}_{b}")
-                     for a in range(k + 1) for b in range(a, k + 1)]
-            row = data.agg(*aggs).first()
+            row = _newton_sums(data, design, margin)
             ll = row["ll"]
             if ll < last_ll - 1e-12 * abs(last_ll) and np.any(step):
                 # The full step overshot: retreat halfway and evaluate again.
@@ -80,11 +101,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
                 beta = beta - step
                 continue
             last_ll = ll
-            grad = np.array([row[f"g{a}"] for a in range(k + 1)])
-            hess = np.zeros((k + 1, k + 1))
-            for a in range(k + 1):
-                for b in range(a, k + 1):
-                    hess[a, b] = hess[b, a] = row[f"h{a}_{b}"]
+            grad, hess = _unpack(row, k + 1)
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
             beta = beta + step
             if np.max(np.abs(step)) < tol:

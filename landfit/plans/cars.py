@@ -153,21 +153,32 @@ def linreg_fit_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linreg_fit_r2_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample R² of the least-squares fit over all clean cars."""
-    cars = clean_cars(spark, tables_dir)
-    coefficients = linear.fit_least_squares(cars, features.CAR_LABEL, features.CAR_FEATURES)
-    scored = cars.select("mpg", linear.linear_predictor(coefficients).alias("prediction"))
-    return linear.r2(scored, "mpg", "prediction")
+    cars = clean_cars(spark, tables_dir).select("mpg", *features.CAR_FEATURES)
+    cars = cars.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        coefficients = linear.fit_least_squares(cars, features.CAR_LABEL, features.CAR_FEATURES)
+        scored = cars.select("mpg", linear.linear_predictor(coefficients).alias("prediction"))
+        row = linear.r2(scored, "mpg", "prediction").first()
+    finally:
+        cars.unpersist()
+    return spark.createDataFrame([(row["n"], row["r2"])], "n bigint, r2 double")
 
 
 def regression_r2_test_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the written training cars, R² on the written test cars."""
     assignment = train_test_split_cars(spark, tables_dir)
-    cars = clean_cars(spark, tables_dir).join(assignment, ["file_name", "line_no"])
-    coefficients = linear.fit_least_squares(cars.where(F.col("split") == "train"),
-                                            features.CAR_LABEL, features.CAR_FEATURES)
-    test = cars.where(F.col("split") == "test").select(
-        "mpg", linear.linear_predictor(coefficients).alias("prediction"))
-    return linear.r2(test, "mpg", "prediction").select(F.col("n").alias("n_test"), "r2")
+    cars = (clean_cars(spark, tables_dir).join(assignment, ["file_name", "line_no"])
+            .select("split", "mpg", *features.CAR_FEATURES)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        coefficients = linear.fit_least_squares(cars.where(F.col("split") == "train"),
+                                                features.CAR_LABEL, features.CAR_FEATURES)
+        test = cars.where(F.col("split") == "test").select(
+            "mpg", linear.linear_predictor(coefficients).alias("prediction"))
+        row = linear.r2(test, "mpg", "prediction").first()
+    finally:
+        cars.unpersist()
+    return spark.createDataFrame([(row["n"], row["r2"])], "n_test bigint, r2 double")
 
 
 def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:

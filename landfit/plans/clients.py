@@ -159,21 +159,34 @@ def logreg_fit_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auc_train_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC of the fitted model on the clients it was fitted on."""
-    clients = clean_clients(spark, tables_dir)
-    coefficients = _fit(clients)
-    scored = clients.select("outcome", linear.linear_predictor(coefficients).alias("margin"))
-    return roc.auc(scored, "margin", "outcome")
+    """AUC of the fitted model on the clients it was fitted on.
+
+    The clean clients are cached for the fit and the scoring; the AUC's
+    per-score counts are checkpointed, so the cache is released before return.
+    """
+    clients = clean_clients(spark, tables_dir).select("outcome", *features.CLIENT_FEATURES)
+    clients = clients.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        coefficients = _fit(clients)
+        scored = clients.select("outcome", linear.linear_predictor(coefficients).alias("margin"))
+        return roc.auc(scored, "margin", "outcome")
+    finally:
+        clients.unpersist()
 
 
 def auc_test_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the written training clients, AUC of margins on the written test clients."""
     assignment = train_test_split_clients(spark, tables_dir)
-    clients = clean_clients(spark, tables_dir).join(assignment, ["file_name", "line_no"])
-    coefficients = _fit(clients.where(F.col("split") == "train"))
-    test = clients.where(F.col("split") == "test").select(
-        "outcome", linear.linear_predictor(coefficients).alias("margin"))
-    return roc.auc(test, "margin", "outcome")
+    clients = (clean_clients(spark, tables_dir).join(assignment, ["file_name", "line_no"])
+               .select("split", "outcome", *features.CLIENT_FEATURES)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        coefficients = _fit(clients.where(F.col("split") == "train"))
+        test = clients.where(F.col("split") == "test").select(
+            "outcome", linear.linear_predictor(coefficients).alias("margin"))
+        return roc.auc(test, "margin", "outcome")
+    finally:
+        clients.unpersist()
 
 
 def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,13 @@ def fields(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFram
 
 def parsed(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:
     """Current data lines with ``reason`` and the typed columns."""
-    return cleaning.parse(data_lines(spark, tables_dir, layout), layout)
+    return parsed_lines(landing(spark, tables_dir, layout), layout)
+
+
+def parsed_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """The same for any DataFrame in the landing layout, such as lines read
+    from CSV files with :func:`landfit.sources.text_files.read_text_lines`."""
+    return cleaning.parse(drop_header(current_lines(lines), layout), layout)
 
 
 def clean(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame:

@@ -133,3 +133,40 @@ def test_redelivery_that_no_longer_parses_moves_to_quarantine(spark, scratch):
     stream.run(landing, "*.parquet", available_now=True)
     assert stream.clean().count() == 0
     assert [r.reason for r in stream.quarantine().collect()] == ["too_few_fields"]
+
+
+def test_text_files_read_back_as_landing_lines(spark, scratch):
+    """CSV text files (written here from the landing lines) read back with line numbers,
+    with blocks small enough that every file is split across tasks."""
+    from landfit.operators.cleaning import clean_rows
+    from landfit.plans.pipeline import parsed_lines
+    from landfit.sources.text_files import read_text_lines
+
+    tables = data_dir("sf0.001")
+    current = cars.mpg_current_lines(spark, tables).collect()
+    by_file = {}
+    for r in current:
+        by_file.setdefault(r.file_name, {})[r.line_no] = r.line
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    expected = []
+    for i, (name, lines) in enumerate(sorted(by_file.items())):
+        # Files hold consecutive lines from 1; gaps in the landed numbering are closed up.
+        texts = [lines[k] for k in sorted(lines)]
+        with open(os.path.join(folder, f"file-{i}.csv"), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(texts) + "\n")
+        # The text reader drops a byte-order mark at the very start of a file.
+        expected += [(f"file-{i}.csv", n + 1, t[1:] if n == 0 and t.startswith("\ufeff") else t)
+                     for n, t in enumerate(texts)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = read_text_lines(spark, folder, landed_at="2026-06-01 00:00:00")
+        assert lines.rdd.getNumPartitions() > len(by_file)
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
+        clean = clean_rows(parsed_lines(lines, CARS), CARS).count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted(expected)
+    assert clean == cars.clean_cars(spark, tables).count()

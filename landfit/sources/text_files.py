@@ -19,7 +19,8 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], landed_at: str
 
     Lines are split at ``\\n`` only, so a trailing ``\\r`` stays in the text, as
     in the landing tables; a byte-order mark at the very start of a file is
-    dropped by the reader.  ``landed_at`` is the given timestamp text, or else
+    dropped by the reader.  ``landed_at`` is the given timestamp text (with a
+    zone, e.g. ``2026-06-01T00:00:00Z``, or in the session time zone), or else
     the file's modification time.
     """
     raw = spark.read.option("lineSep", "\n").text(paths)
@@ -37,7 +38,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], landed_at: str
     offsets = blocks.select(
         "file_name", "_block", "_first",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
-    stamp = F.to_timestamp(F.lit(landed_at)) if landed_at else F.col("_modified")
+    stamp = F.lit(landed_at).cast("timestamp") if landed_at else F.col("_modified")
     return rows.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"),

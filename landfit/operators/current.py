@@ -18,8 +18,8 @@ LATEST_FIRST = ("landed_at", "line")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str] = LINE_KEY,
-                   order: Sequence[str] = LATEST_FIRST) -> DataFrame:
-    """One row per key: the row that is greatest in ``order``.
+                   order: Sequence[str] = LATEST_FIRST, greatest: bool = True) -> DataFrame:
+    """One row per key: the row that is greatest in ``order`` (least when not ``greatest``).
 
     One hash shuffle on the key, then a sort and a row_number window inside
     each partition.  The explicit repartition keeps Spark from adding a
@@ -28,7 +28,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str] = LINE_KEY,
     more than the few rows it saves.  Hashing on (file, line number) spreads a
     very large file over all partitions.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() if greatest else F.col(c).asc() for c in order])
     ranked = rows.repartition(*key).withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 

@@ -34,7 +34,7 @@ class KeyedTable:
     """One row per key, stored under ``path`` in ``buckets`` hash partitions."""
 
     def __init__(self, path: str, schema: T.StructType, key: Sequence[str] = LINE_KEY,
-                 order: Sequence[str] = LATEST_FIRST, buckets: int = 32):
+                 order: Sequence[str] = LATEST_FIRST, buckets: int = 32, greatest: bool = True):
         if buckets < 1:
             raise ValueError("buckets must be positive")
         self.path = path
@@ -42,6 +42,7 @@ class KeyedTable:
         self.key = tuple(key)
         self.order = tuple(order)
         self.buckets = buckets
+        self.greatest = greatest
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
@@ -63,10 +64,10 @@ class KeyedTable:
         return df
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, the greatest row per key winning."""
+        """Merge ``rows`` into the table, the greatest (or least) row per key winning."""
         ensure_checkpoint_dir(spark)
         names = [f.name for f in self.schema.fields]
-        incoming = latest_per_key(rows.select(*names), self.key, self.order)
+        incoming = latest_per_key(rows.select(*names), self.key, self.order, self.greatest)
         staged = incoming.withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
         stored = self._read_stored(spark)
         if stored is None:
@@ -76,7 +77,8 @@ class KeyedTable:
             if not touched:
                 return
             old = stored.where(F.col(BUCKET).isin(touched))
-            merged = latest_per_key(old.unionByName(staged), self.key, self.order).checkpoint(eager=True)
+            merged = latest_per_key(old.unionByName(staged), self.key, self.order,
+                                    self.greatest).checkpoint(eager=True)
         (merged.repartition(BUCKET)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

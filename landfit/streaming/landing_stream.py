@@ -104,18 +104,27 @@ def _landing_file(layout: LineLayout) -> str:
     return f"{layout.table}.parquet"
 
 
+def _publish(stream: LandingStream, root: str, clean_name: str) -> DataFrame:
+    """Write snapshots of the clean table and the quarantine; return the clean one."""
+    stream.quarantine().write.mode("overwrite").parquet(f"{root}/bad_lines")
+    stream.clean().write.mode("overwrite").parquet(f"{root}/{clean_name}")
+    return stream.spark.read.parquet(f"{root}/{clean_name}")
+
+
 def mpg_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean survey cars kept current by a stream over the landed survey lines."""
-    stream = LandingStream(spark, CARS, job_dir(spark, tables_dir, "mpg_landing_stream"))
+    root = job_dir(spark, tables_dir, "mpg_landing_stream")
+    stream = LandingStream(spark, CARS, root)
     stream.run(tables_dir, _landing_file(CARS))
-    return stream.clean()
+    return _publish(stream, root, "clean_cars")
 
 
 def bank_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bank contacts kept current by a stream over the landed contact lines."""
-    stream = LandingStream(spark, CLIENTS, job_dir(spark, tables_dir, "bank_landing_stream"))
+    root = job_dir(spark, tables_dir, "bank_landing_stream")
+    stream = LandingStream(spark, CLIENTS, root)
     stream.run(tables_dir, _landing_file(CLIENTS))
-    return stream.clean()
+    return _publish(stream, root, "clean_clients")
 
 
 def mpg_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

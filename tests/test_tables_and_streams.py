@@ -170,3 +170,23 @@ def test_text_files_read_back_as_landing_lines(spark, scratch):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == sorted(expected)
     assert clean == cars.clean_cars(spark, tables).count()
+
+
+def test_volume_stream_matches_batch_report_however_batched(spark, scratch):
+    from landfit.plans import landing
+    from landfit.streaming.volume_stream import VolumeStream
+
+    tables = data_dir("sf0.001")
+    landing_dir = os.path.join(scratch, "landing")
+    root = os.path.join(scratch, "volume")
+    for table in ("bank_lines", "mpg_lines", "price_lines"):
+        source = os.path.join(tables, f"{table}.parquet")
+        n = pq.read_metadata(source).num_rows
+        sub = os.path.join(landing_dir, table)
+        # Late lines first, then the rest in uneven pieces, over two runs of the stream.
+        _write_chunks(spark, source, sub, [(n - 40, n), (0, 5)])
+        VolumeStream(spark, root, buckets=3).run(sub, table, "part-*.parquet", max_files_per_trigger=1)
+        _write_chunks(spark, source, sub, [(5, n // 2), (n // 2, n - 40)])
+        VolumeStream(spark, root, buckets=3).run(sub, table, "part-*.parquet")
+    got = _rows(VolumeStream(spark, root, buckets=3).report())
+    assert got == _rows(landing.landing_volume_by_day(spark, tables))

@@ -182,7 +182,7 @@ def regression_r2_test_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The survey script end to end, leaving its tables behind.
+    """The fuel-economy job end to end, leaving its tables behind.
 
     Writes, below the job folder: ``clean_cars`` (partitioned by split, so the
     training set is a partition read), ``bad_lines``, ``split`` (the written

@@ -190,7 +190,7 @@ def auc_test_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bank script end to end, leaving its tables behind.
+    """The bank classification job end to end, leaving its tables behind.
 
     Writes, below the job folder: ``clean_clients`` (partitioned by split),
     ``bad_lines``, ``split``, ``coefficients``, ``test_scores`` and

@@ -1,7 +1,10 @@
 """Parquet tables with one row per key, maintained by upserts.
 
-A keyed table is a folder of parquet files partitioned by a hash bucket of the
-key (``_bucket=k``).  An upsert:
+A keyed table is a folder of parquet files partitioned by a hash bucket
+(``_bucket=k``).  For line tables the bucket hashes the file name and the
+block of 65,536 line numbers a line falls in, so lines that land together
+(a new file, or the next lines of a continuous feed) share a few buckets,
+while a very large file still spreads over many.  An upsert:
 
 1. keeps the latest incoming row per key and checkpoints it (lineage cut, the
    rows are read twice);
@@ -28,6 +31,7 @@ from landfit.operators.current import LATEST_FIRST, LINE_KEY, latest_per_key
 from landfit.sources.workspace import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
+LINE_BLOCK = 65536
 
 
 class KeyedTable:
@@ -48,7 +52,20 @@ class KeyedTable:
         return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        """Hash bucket of a row: line keys hash (other key columns, line block)."""
+        parts = [F.floor(F.col(c) / LINE_BLOCK) if c == "line_no" else F.col(c) for c in self.key]
+        return F.pmod(F.xxhash64(*parts), F.lit(self.buckets)).cast("int")
+
+    def _layout_path(self) -> str:
+        # Folders starting with "_" are invisible to the table's parquet reads.
+        return f"{self.path}/_layout"
+
+    def _recorded_buckets(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.schema("buckets int").json(self._layout_path()).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["buckets"]
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The stored rows (without the bucket column), or None before the first upsert."""
@@ -66,6 +83,12 @@ class KeyedTable:
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, the greatest (or least) row per key winning."""
         ensure_checkpoint_dir(spark)
+        # The bucket count is part of the table: a table keeps the count it was
+        # created with, whatever the session asks for, or keys would be split
+        # between buckets.
+        recorded = self._recorded_buckets(spark)
+        if recorded:
+            self.buckets = recorded
         names = [f.name for f in self.schema.fields]
         incoming = latest_per_key(rows.select(*names), self.key, self.order, self.greatest)
         staged = incoming.withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
@@ -84,3 +107,6 @@ class KeyedTable:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET)
          .parquet(self.path))
+        if not recorded:
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode(
+                "overwrite").json(self._layout_path())

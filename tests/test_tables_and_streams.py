@@ -190,3 +190,17 @@ def test_volume_stream_matches_batch_report_however_batched(spark, scratch):
         VolumeStream(spark, root, buckets=3).run(sub, table, "part-*.parquet")
     got = _rows(VolumeStream(spark, root, buckets=3).report())
     assert got == _rows(landing.landing_volume_by_day(spark, tables))
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([("a", i, f"v{i}", T0) for i in range(50)], LANDING_SCHEMA)
+    KeyedTable(path, pipeline.CURRENT_LINES_SCHEMA, buckets=3).upsert(spark, rows)
+    # Opened later with another bucket count (say, another session's setting).
+    later = spark.createDataFrame([("a", i, f"w{i}", T0 + dt.timedelta(days=1)) for i in range(0, 50, 2)],
+                                  LANDING_SCHEMA)
+    table = KeyedTable(path, pipeline.CURRENT_LINES_SCHEMA, buckets=7)
+    table.upsert(spark, later)
+    got = _rows(table.read(spark))
+    assert len(got) == 50
+    assert [r[2] for r in got if r[1] % 2 == 0] == [f"w{i}" for i in sorted(range(0, 50, 2))]

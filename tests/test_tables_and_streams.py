@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from landfit.operators import cleaning, linear
 from landfit.operators.model_terms import MPG_MODEL, published_coefficients

@@ -12,6 +12,8 @@ running sum over one global descending order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +23,12 @@ from landfit.sources.workspace import ensure_checkpoint_dir
 ROC_COLUMNS = ("threshold", "fpr", "tpr")
 
 
-def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Positive and negative counts per distinct score (label 1.0 is positive)."""
+def score_counts(scored: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Positive and negative counts per group and distinct score (label 1.0 is positive)."""
     positive = F.col(label) == F.lit(1.0)
     return (
         scored.where(F.col(score).isNotNull())
-        .groupBy(F.col(score).alias("score"))
+        .groupBy(*groups, F.col(score).alias("score"))
         .agg(F.sum(positive.cast("long")).alias("pos"), F.sum((~positive).cast("long")).alias("neg"))
     )
 
@@ -36,14 +38,19 @@ def _bucket_count(counts: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def running_counts(scored: DataFrame, score: str, label: str, buckets: int | None = None) -> DataFrame:
-    """Per distinct score, descending: counts, cumulative counts and class totals.
+def running_counts(scored: DataFrame, score: str, label: str, buckets: int | None = None,
+                   groups: Sequence[str] = ()) -> DataFrame:
+    """Per group and distinct score, descending: counts, cumulative counts and class totals.
 
-    Columns: score, pos, neg, cum_pos, cum_neg (counts at scores >= this one),
-    n_pos, n_neg.
+    Columns: the group columns, score, pos, neg, cum_pos, cum_neg (counts at
+    scores >= this one in the group), n_pos, n_neg (the group's totals).  With
+    a few groups (such as train and test) one set of jobs serves them all; the
+    broadcast offsets table has one row per group and bucket, so groups are
+    meant to be few.
     """
     ensure_checkpoint_dir(scored.sparkSession)
-    counts = score_counts(scored, score, label).checkpoint(eager=True)
+    groups = tuple(groups)
+    counts = score_counts(scored, score, label, groups).checkpoint(eager=True)
     k = buckets or _bucket_count(counts)
     cuts: list[float] = []
     if k > 1:
@@ -56,21 +63,21 @@ def running_counts(scored: DataFrame, score: str, label: str, buckets: int | Non
     else:
         bucketed = counts.withColumn("bucket", F.lit(0))
     # Totals per bucket (a bounded table) and the counts of all higher-score buckets.
-    per_bucket = bucketed.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(*groups, "bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
+    before = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "bucket",
+        *groups, "bucket",
         F.coalesce(F.sum("b_pos").over(before), F.lit(0)).alias("off_pos"),
         F.coalesce(F.sum("b_neg").over(before), F.lit(0)).alias("off_neg"),
-        F.sum("b_pos").over(Window.partitionBy()).alias("n_pos"),
-        F.sum("b_neg").over(Window.partitionBy()).alias("n_neg"),
+        F.sum("b_pos").over(Window.partitionBy(*groups)).alias("n_pos"),
+        F.sum("b_neg").over(Window.partitionBy(*groups)).alias("n_neg"),
     )
-    within = Window.partitionBy("bucket").orderBy(F.col("score").desc()).rowsBetween(
+    within = Window.partitionBy(*groups, "bucket").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (
-        bucketed.join(F.broadcast(offsets), "bucket")
+        bucketed.join(F.broadcast(offsets), [*groups, "bucket"])
         .select(
-            "score", "pos", "neg",
+            *groups, "score", "pos", "neg",
             (F.col("off_pos") + F.sum("pos").over(within)).alias("cum_pos"),
             (F.col("off_neg") + F.sum("neg").over(within)).alias("cum_neg"),
             "n_pos", "n_neg",
@@ -137,22 +144,29 @@ def auc(scored: DataFrame, score: str, label: str) -> DataFrame:
     return auc_from_running(running_counts(scored, score, label))
 
 
-def _finish_auc(agg: DataFrame, area: str) -> DataFrame:
+def _finish_auc(agg: DataFrame, area: str, groups: Sequence[str] = ()) -> DataFrame:
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint")
     value = F.when((n_pos > 0) & (n_neg > 0), F.col(area))
-    return agg.select(n_pos.alias("n_pos"), n_neg.alias("n_neg"), value.alias("auc"))
+    return agg.select(*groups, n_pos.alias("n_pos"), n_neg.alias("n_neg"), value.alias("auc"))
 
 
-def auc_from_running(running: DataFrame) -> DataFrame:
-    """Exact AUC from ``running_counts``: one aggregate over the distinct scores."""
-    agg = running.agg(
+def auc_from_running(running: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC from ``running_counts``: one aggregate over the distinct scores
+    (one row per group; a group with no scored rows has no row)."""
+    agg = running.groupBy(*groups).agg(
         F.try_divide(F.sum(_auc_term()),
                      F.max("n_pos").cast("double") * F.max("n_neg").cast("double")).alias("area"),
         F.max("n_pos").alias("n_pos"),
         F.max("n_neg").alias("n_neg"),
     )
-    return _finish_auc(agg, "area")
+    return _finish_auc(agg, "area", groups)
+
+
+def grouped_auc(scored: DataFrame, score: str, label: str, groups: Sequence[str]) -> DataFrame:
+    """Exact tie-aware AUC per group: group columns, n_pos, n_neg, auc."""
+    groups = tuple(groups)
+    return auc_from_running(running_counts(scored, score, label, groups=groups), groups)
 
 
 def binned_auc(scored: DataFrame, score: str, label: str, cells: int = 250) -> DataFrame:

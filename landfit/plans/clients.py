@@ -15,6 +15,7 @@ from landfit.operators import binning, cleaning, features, linear, logistic, pro
 from landfit.operators.lines import csv_records
 from landfit.operators.model_terms import OUTCOME_MODEL, published_coefficients
 from landfit.plans import pipeline
+from landfit.plans.holdout import auc_by_split
 from landfit.sources.landing import read_model_terms
 from landfit.sources.layouts import CLIENTS
 from landfit.sources.workspace import job_dir
@@ -210,16 +211,13 @@ def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = clients.where(F.col("split") == "test")
     coefficients = _fit(train)
     pipeline.write_table(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
-    margin = linear.linear_predictor(coefficients).alias("margin")
-    test_scores = pipeline.write_table(
+    pipeline.write_table(
         test.select("file_name", "line_no", "outcome", *logistic.logistic_scores(test, coefficients)),
         f"{root}/test_scores")
-    train_auc = roc.auc(train.select("outcome", margin), "margin", "outcome").first()
-    test_auc = roc.auc(test_scores, "margin", "outcome").first()
-    n_train = train_auc["n_pos"] + train_auc["n_neg"]
-    n_test = test_auc["n_pos"] + test_auc["n_neg"]
+    margin = linear.linear_predictor(coefficients).alias("margin")
+    n_train, n_test, auc_train, auc_test = auc_by_split(clients.select("split", "outcome", margin), "outcome")
     metrics = spark.createDataFrame(
-        [(n_train + n_test, bad.count(), n_train, n_test, train_auc["auc"], test_auc["auc"])],
+        [(n_train + n_test, bad.count(), n_train, n_test, auc_train, auc_test)],
         "n_clean bigint, n_bad bigint, n_train bigint, n_test bigint, auc_train double, auc_test double")
     return pipeline.write_table(metrics, f"{root}/metrics")
 

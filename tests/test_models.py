@@ -278,3 +278,17 @@ def test_model_terms_validation(spark):
     assert got["outcome_logistic_v1"].missing == [] and not got["outcome_logistic_v1"].valid
     assert got["other_v2"].unexpected == ["intercept"] and not got["other_v2"].valid
     assert got["other_v2"].terms == 1
+
+
+def test_grouped_auc_matches_each_group(spark):
+    rnd = random.Random(21)
+    rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 30)), float(rnd.random() < 0.4)) for _ in range(900)]
+    rows += [("d", 1.0, 1.0), ("d", 2.0, 1.0)]          # a group with one class only
+    df = spark.createDataFrame(rows, "g string, s double, y double")
+    got = {r.g: r for r in roc.grouped_auc(df, "s", "y", ["g"]).collect()}
+    for g in ("a", "b", "c"):
+        scores = [s for gg, s, _ in rows if gg == g]
+        labels = [y for gg, _, y in rows if gg == g]
+        assert got[g].auc == pytest.approx(_pairwise_auc(scores, labels), abs=1e-12)
+        assert got[g].n_pos + got[g].n_neg == len(scores)
+    assert got["d"].auc is None and got["d"].n_pos == 2

@@ -11,7 +11,6 @@ the likelihood maximiser to near machine precision.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -58,9 +57,10 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
 
     Newton converges quadratically, so iteration stops once a step (in
     standardised units) is below ``tol``: the step just taken leaves an error
-    of order tol².  The first pass starts from slopes of zero, where every row
-    has the same weight, so its Hessian also gives the feature means and
-    deviations used to standardise the later passes.
+    of order tol².  The first pass is taken at all coefficients zero, where
+    every row has the same weight: its Hessian gives the feature means and
+    deviations used to standardise the later passes, and, mapped into those
+    units, its gradient and Hessian give the first Newton step.
     """
     k = len(features)
     data = df.select(F.when(F.col(label) == 1.0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_y"),
@@ -75,7 +75,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
             raise ValueError("logistic fit needs at least one row; the input is empty")
         if pos == 0 or pos == n:
             raise ValueError("logistic fit needs both classes; the labels hold only one")
-        _, h_raw = _unpack(first, k + 1)
+        g_raw, h_raw = _unpack(first, k + 1)
         moments = h_raw / 0.25 / n                      # E[1], E[x_j], E[x_j x_k]
         mean = moments[0, 1:].copy()
         var = np.maximum(np.diag(moments)[1:] - mean ** 2, 0.0)
@@ -83,12 +83,14 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
         scale[scale == 0.0] = 1.0
         z = [(F.col(f"_x{i}") - F.lit(float(mean[i]))) / F.lit(float(scale[i])) for i in range(k)]
         design = [F.lit(1.0)] + z
-
-        rate = pos / n
-        beta = np.zeros(k + 1)
-        beta[0] = math.log(rate / (1.0 - rate))
-        last_ll = -math.inf
-        step = np.zeros(k + 1)
+        # The same pass, seen in standardised units (z = A x), is the first Newton
+        # step from zero: gradient A g and Hessian A H A'.
+        a = np.eye(k + 1)
+        a[1:, 0] = -mean / scale
+        a[1:, 1:] = np.diag(1.0 / scale)
+        step = np.linalg.lstsq(a @ h_raw @ a.T, a @ g_raw, rcond=None)[0]
+        beta = step.copy()
+        last_ll = first["ll"]
         for _ in range(max_iter):
             margin = F.lit(float(beta[0]))
             for i in range(k):

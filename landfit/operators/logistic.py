@@ -49,7 +49,7 @@ def _unpack(row: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
-                 max_iter: int = 100, tol: float = 1e-6) -> Coefficients:
+                 max_iter: int = 100, tol: float = 1e-4) -> Coefficients:
     """Maximum-likelihood coefficients ``[("intercept", b), (feature, w), ...]``.
 
     Label 1.0 is the positive class.  Raises ValueError when there are no rows
@@ -57,7 +57,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
 
     Newton converges quadratically, so iteration stops once a step (in
     standardised units) is below ``tol``: the step just taken leaves an error
-    of order tol².  The first pass is taken at all coefficients zero, where
+    of order tol² (1e-8 by default).  The first pass is taken at all coefficients zero, where
     every row has the same weight: its Hessian gives the feature means and
     deviations used to standardise the later passes, and, mapped into those
     units, its gradient and Hessian give the first Newton step.

@@ -8,11 +8,15 @@ result is turned into one row per column with ``inline``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfit.sources.workspace import ensure_checkpoint_dir
+
 KEY_COLUMNS = ("file_name", "line_no")
 QUARTILES = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: the rank error is at most n / accuracy.
@@ -66,17 +70,93 @@ def _summary(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                    buckets: int | None = None) -> DataFrame:
+    """column_name and one column ``q<i>`` per probability: exact interpolated quantiles.
+
+    The value at probability q is found at position h = q·(n - 1) of the sorted
+    non-null values, interpolating between the neighbours at floor(h) and
+    ceil(h).  Nothing holds a whole column in one task: rows are counted per
+    (column, distinct value); each column's distinct values are cut into buckets
+    at approximate quantiles (a bounded list of cut points); cumulative counts
+    are taken inside each bucket and offset by the counts of lower buckets (a
+    small table joined by broadcast); and the values at the wanted ranks are
+    picked out by a partially aggregated max.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
+    counts = (pairs.where(F.col("v").isNotNull())
+              .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m"))
+              .checkpoint(eager=True))
+    # Cut points per column over its distinct values: at most k - 1 per column.
+    cuts: dict[str, list[float]] = {c: [] for c in columns}
+    if k > 1:
+        probes = [i / k for i in range(1, k)]
+        for r in counts.groupBy("column_name").agg(
+                F.percentile_approx("v", probes, 4 * k).alias("cuts")).collect():
+            cuts[r["column_name"]] = sorted(set(r["cuts"]))
+    parts = []
+    for c in columns:
+        one = counts.where(F.col("column_name") == F.lit(c))
+        if cuts[c]:
+            splits = [float("-inf")] + cuts[c] + [float("inf")]
+            one = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(one)
+            one = one.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
+        else:
+            one = one.withColumn("bucket", F.lit(0))
+        parts.append(one)
+    bucketed = reduce(DataFrame.unionByName, parts)
+    per_bucket = bucketed.groupBy("column_name", "bucket").agg(F.sum("m").alias("bm"))
+    lower = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "column_name", "bucket",
+        F.coalesce(F.sum("bm").over(lower), F.lit(0)).alias("offset"),
+        F.sum("bm").over(Window.partitionBy("column_name")).alias("n"))
+    within = Window.partitionBy("column_name", "bucket").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    end = F.col("offset") + F.sum("m").over(within)
+    ranked = bucketed.join(F.broadcast(offsets), ["column_name", "bucket"]).select(
+        "column_name", "v", "n", (end - F.col("m")).alias("start"), end.alias("end"))
+    # A distinct value covers the zero-based ranks [start, end) of its column.
+    picks = []
+    for i, q in enumerate(probs):
+        h = F.lit(float(q)) * (F.col("n") - 1)
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            hit = (F.col("start") <= rank) & (rank < F.col("end"))
+            picks.append(F.max(F.when(hit, F.col("v"))).alias(f"_{side}{i}"))
+    chosen = ranked.groupBy("column_name").agg(F.max("n").alias("n"), *picks)
+    out = []
+    for i, q in enumerate(probs):
+        h = F.lit(float(q)) * (F.col("n") - 1)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(f"q{i}"))
+    return chosen.select("column_name", *out)
+
+
+def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    structs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        structs.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(x).cast("bigint").alias("n"), F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")))
+    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (position q·(n-1), linear interpolation).  Spark keeps
-    one count per distinct value while aggregating them; for columns with very
-    many distinct values use ``approx_describe``.
+    Moments come from one aggregate; quartiles are exact (position q·(n-1),
+    linear interpolation) from :func:`exact_quantiles`, which never holds a
+    whole column in one task.  Both results have one row per column.
     """
-    def exact(x: Column) -> list[Column]:
-        p = F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES]))
-        return [p[i] for i in range(len(QUARTILES))]
-    return _summary(df, columns, exact)
+    quartiles = exact_quantiles(df, columns, QUARTILES)
+    return _moments(df, columns).join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str], accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -292,3 +292,18 @@ def test_grouped_auc_matches_each_group(spark):
         assert got[g].auc == pytest.approx(_pairwise_auc(scores, labels), abs=1e-12)
         assert got[g].n_pos + got[g].n_neg == len(scores)
     assert got["d"].auc is None and got["d"].n_pos == 2
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_exact_quantiles_match_numpy(spark, buckets):
+    rnd = random.Random(buckets)
+    # Made-up columns: many ties, a heavy single value, negatives and a constant.
+    rows = [(float(rnd.randint(-20, 20)), 7.0 if rnd.random() < 0.4 else rnd.gauss(0, 3), 1.5)
+            for _ in range(700)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {r.column_name: (r.q0, r.q1, r.q2) for r in
+           profile.exact_quantiles(df, ["a", "b", "c"], buckets=buckets).collect()}
+    for i, name in enumerate(["a", "b", "c"]):
+        values = np.array([r[i] for r in rows])
+        expected = np.quantile(values, [0.25, 0.5, 0.75], method="linear")
+        assert got[name] == pytest.approx(tuple(expected), rel=1e-12, abs=1e-12)

@@ -123,7 +123,7 @@ def logistic_columns(coefficients: Coefficients) -> tuple[Column, Column, Column
     return margin, probability, prediction
 
 
-def logistic_scores(df: DataFrame, coefficients: Coefficients) -> list[Column]:
+def logistic_scores(coefficients: Coefficients) -> list[Column]:
     """The columns of ``logistic_columns`` named margin, probability, prediction."""
     margin, probability, prediction = logistic_columns(coefficients)
     return [margin.alias("margin"), probability.alias("probability"), prediction.alias("prediction")]

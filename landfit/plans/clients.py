@@ -120,7 +120,7 @@ def logreg_predict_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefficients = _published(spark, tables_dir)
     clients = clean_clients(spark, tables_dir)
     return clients.select("file_name", "line_no", "outcome",
-                          *logistic.logistic_scores(clients, coefficients))
+                          *logistic.logistic_scores(coefficients))
 
 
 def preview_predictions_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefficients = _fit(train)
     pipeline.write_table(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
     pipeline.write_table(
-        test.select("file_name", "line_no", "outcome", *logistic.logistic_scores(test, coefficients)),
+        test.select("file_name", "line_no", "outcome", *logistic.logistic_scores(coefficients)),
         f"{root}/test_scores")
     margin = linear.linear_predictor(coefficients).alias("margin")
     n_train, n_test, auc_train, auc_test = auc_by_split(clients.select("split", "outcome", margin), "outcome")

@@ -70,44 +70,47 @@ def _summary(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
-                    buckets: int | None = None) -> DataFrame:
-    """column_name and one column ``q<i>`` per probability: exact interpolated quantiles.
-
-    The value at probability q is found at position h = q·(n - 1) of the sorted
-    non-null values, interpolating between the neighbours at floor(h) and
-    ceil(h).  Nothing holds a whole column in one task: rows are counted per
-    (column, distinct value); each column's distinct values are cut into buckets
-    at approximate quantiles (a bounded list of cut points); cumulative counts
-    are taken inside each bucket and offset by the counts of lower buckets (a
-    small table joined by broadcast); and the values at the wanted ranks are
-    picked out by a partially aggregated max.
+def column_summary(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                   buckets: int | None = None) -> DataFrame:
+    """Per column with values: column_name, n, mean, stddev (sample), min, max and
+    one exact interpolated quantile ``q<i>`` per probability.
+
+    The value at probability q is at position h = q·(n - 1) of the sorted
+    non-null values, interpolated between the neighbours at floor(h) and
+    ceil(h).  The data are read once: rows are counted per (column, distinct
+    value) and checkpointed; everything else works on those counts, so nothing
+    holds a whole column in one task.  Each column's distinct values are cut
+    into buckets at approximate quantiles (a bounded list of cut points);
+    cumulative counts are taken inside each bucket and offset by the counts of
+    lower buckets (a small table joined by broadcast); the values at the
+    wanted ranks, and the moments, come from one partially aggregated pass.
+    Moments use sums shifted by a middle cut point, which keeps the variance
+    free of cancellation when the mean is large against the spread.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    k = max(2, buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
     counts = (pairs.where(F.col("v").isNotNull())
               .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m"))
               .checkpoint(eager=True))
     # Cut points per column over its distinct values: at most k - 1 per column.
-    cuts: dict[str, list[float]] = {c: [] for c in columns}
-    if k > 1:
-        probes = [i / k for i in range(1, k)]
-        for r in counts.groupBy("column_name").agg(
-                F.percentile_approx("v", probes, 4 * k).alias("cuts")).collect():
-            cuts[r["column_name"]] = sorted(set(r["cuts"]))
+    probes = [i / k for i in range(1, k)]
+    cut_rows = counts.groupBy("column_name").agg(F.percentile_approx("v", probes, 4 * k).alias("cuts")).collect()
+    cuts = {r["column_name"]: sorted(set(r["cuts"])) for r in cut_rows}
+    shift = {r["column_name"]: float(r["cuts"][len(r["cuts"]) // 2]) for r in cut_rows}
     parts = []
     for c in columns:
-        one = counts.where(F.col("column_name") == F.lit(c))
-        if cuts[c]:
-            splits = [float("-inf")] + cuts[c] + [float("inf")]
-            one = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(one)
-            one = one.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
-        else:
-            one = one.withColumn("bucket", F.lit(0))
-        parts.append(one)
+        if c not in cuts:
+            continue
+        one = counts.where(F.col("column_name") == F.lit(c)).withColumn("shift", F.lit(shift[c]))
+        splits = [float("-inf")] + cuts[c] + [float("inf")]
+        one = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(one)
+        parts.append(one.withColumn("bucket", F.col("_b").cast("int")).drop("_b"))
+    if not parts:
+        empty = "column_name string, n bigint, mean double, stddev double, min double, max double"
+        return spark.createDataFrame([], empty + "".join(f", q{i} double" for i in range(len(probs))))
     bucketed = reduce(DataFrame.unionByName, parts)
     per_bucket = bucketed.groupBy("column_name", "bucket").agg(F.sum("m").alias("bm"))
     lower = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,7 +122,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         Window.unboundedPreceding, Window.currentRow)
     end = F.col("offset") + F.sum("m").over(within)
     ranked = bucketed.join(F.broadcast(offsets), ["column_name", "bucket"]).select(
-        "column_name", "v", "n", (end - F.col("m")).alias("start"), end.alias("end"))
+        "column_name", "v", "m", "n", "shift", (end - F.col("m")).alias("start"), end.alias("end"))
     # A distinct value covers the zero-based ranks [start, end) of its column.
     picks = []
     for i, q in enumerate(probs):
@@ -127,35 +130,43 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
             hit = (F.col("start") <= rank) & (rank < F.col("end"))
             picks.append(F.max(F.when(hit, F.col("v"))).alias(f"_{side}{i}"))
-    chosen = ranked.groupBy("column_name").agg(F.max("n").alias("n"), *picks)
-    out = []
+    d = F.col("v") - F.col("shift")
+    chosen = ranked.groupBy("column_name").agg(
+        F.max("n").alias("n"), F.max("shift").alias("shift"),
+        F.sum(F.col("m") * d).alias("_s1"), F.sum(F.col("m") * d * d).alias("_s2"),
+        F.min("v").alias("min"), F.max("v").alias("max"), *picks)
+    n = F.col("n").cast("double")
+    out = [
+        "column_name", F.col("n").cast("bigint").alias("n"),
+        (F.col("shift") + F.col("_s1") / n).alias("mean"),
+        F.when(F.col("n") > 1, F.sqrt(F.greatest(
+            F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)))).alias("stddev"),
+        "min", "max",
+    ]
     for i, q in enumerate(probs):
         h = F.lit(float(q)) * (F.col("n") - 1)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(f"q{i}"))
-    return chosen.select("column_name", *out)
+    return chosen.select(*out)
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    structs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        structs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(x).cast("bigint").alias("n"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")))
-    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                    buckets: int | None = None) -> DataFrame:
+    """column_name and one exact interpolated quantile ``q<i>`` per probability."""
+    summary = column_summary(df, columns, probs, buckets)
+    return summary.select("column_name", *[f"q{i}" for i in range(len(probs))])
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    Moments come from one aggregate; quartiles are exact (position q·(n-1),
-    linear interpolation) from :func:`exact_quantiles`, which never holds a
-    whole column in one task.  Both results have one row per column.
+    One read of the data (see :func:`column_summary`); a column without
+    values gets n = 0 and nulls.
     """
-    quartiles = exact_quantiles(df, columns, QUARTILES)
-    return _moments(df, columns).join(F.broadcast(quartiles), "column_name", "left").select(
-        "column_name", "n", "mean", "stddev", "min",
+    summary = column_summary(df, columns, QUARTILES)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(summary), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "stddev", "min",
         F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 

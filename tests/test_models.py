@@ -307,3 +307,14 @@ def test_exact_quantiles_match_numpy(spark, buckets):
         values = np.array([r[i] for r in rows])
         expected = np.quantile(values, [0.25, 0.5, 0.75], method="linear")
         assert got[name] == pytest.approx(tuple(expected), rel=1e-12, abs=1e-12)
+
+
+def test_describe_moments_keep_precision_far_from_zero(spark):
+    rnd = random.Random(5)
+    values = [1e9 + rnd.randint(0, 9) * 0.5 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    r = profile.describe(df, ["v"]).first()
+    assert r.n == 500
+    assert r.mean == pytest.approx(float(np.mean(values)), rel=1e-15)
+    assert r.stddev == pytest.approx(float(np.std(values, ddof=1)), rel=1e-9)
+    assert (r.min, r.max) == (min(values), max(values))

@@ -20,7 +20,7 @@ from landfit.sources.workspace import ensure_checkpoint_dir
 KEY_COLUMNS = ("file_name", "line_no")
 QUARTILES = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: the rank error is at most n / accuracy.
-APPROX_ACCURACY = 10000
+APPROX_ACCURACY = 1000
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = KEY_COLUMNS) -> list[str]:

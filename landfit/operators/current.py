@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ("file_name", "line_no")
@@ -21,19 +21,20 @@ def latest_per_key(rows: DataFrame, key: Sequence[str] = LINE_KEY,
                    order: Sequence[str] = LATEST_FIRST, greatest: bool = True) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (least when not ``greatest``).
 
-    An aggregate of ``max(struct(order..., other columns...))`` per key, with
-    ties in ``order`` broken by the remaining columns so the result never
-    depends on row order.  Partial aggregation keeps one row per key in each
-    input task before the shuffle, so a line delivered millions of times, or
-    a group of identical copies holding a large share of the rows, never piles
-    up in one reducer; hashing on (file, line number) spreads a very large
-    file over all partitions.
+    A ``row_number`` window per key, filtered to the first row.  Spark plans it
+    as a partial top-1 per key inside every input task, a hash shuffle on the
+    key, and a final top-1: a line delivered millions of times, or a group of
+    identical copies holding a large share of the rows, is reduced to one row
+    per task before the shuffle, and hashing on (file, line number) spreads a
+    very large file over all partitions.  Remaining ties in ``order`` are
+    broken by the other columns, so the result never depends on row order.
     """
     others = [c for c in rows.columns if c not in key and c not in order]
-    packed = F.struct(*order, *others)
-    pick = (F.max(packed) if greatest else F.min(packed)).alias("_pick")
-    picked = rows.groupBy(*key).agg(pick)
-    return picked.select(*[F.col(c) if c in key else F.col("_pick").getField(c).alias(c) for c in rows.columns])
+    ranking = [*order, *others]
+    w = Window.partitionBy(*key).orderBy(
+        *[F.col(c).desc_nulls_last() if greatest else F.col(c).asc_nulls_last() for c in ranking])
+    ranked = rows.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

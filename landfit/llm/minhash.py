@@ -10,12 +10,12 @@ What survives is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfit.llm.components import connected_components
@@ -23,12 +23,15 @@ from landfit.llm.shared import Scratch
 
 #: At a similarity of 0.8, a pair shares none of the bands with probability 3e-6.
 BANDS, ROWS = 32, 5
-#: Signature values that are compared before the next decision on a pair.
-BATCH = 32
+#: MinHash values of which the signature keeps one bit each, in words of 64.
+BITS = 1024
+WORDS = BITS // 64
+#: Signature bits that are compared before the next decision on a pair.
+BATCH = 256
 #: Highest posterior probability of reaching the threshold at which a pair is dropped.
-MISS = 1e-6
+MISS = 1e-4
 
-_RANDOM = np.random.default_rng(20).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
+_RANDOM = np.random.default_rng(20).integers(0, 2**32, (2, BITS), dtype=np.uint32)
 _FLIP, _FACTOR = _RANDOM[0], _RANDOM[1] | np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,30 +55,45 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def signature(shingle: np.ndarray) -> np.ndarray:
-    """The MinHash values of a set that isn't empty."""
-    low = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    """The MinHash values of a set that isn't empty; the bands are made of the first ones."""
+    low = np.full(BITS, 2**32 - 1, np.uint32)
     half = (shingle >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(half), 1024):
-        low = np.minimum(low, ((half[start:start + 1024, None] ^ _FLIP) * _FACTOR).min(0))
+    for start in range(0, len(half), 256):
+        low = np.minimum(low, ((half[start:start + 256, None] ^ _FLIP) * _FACTOR).min(0))
     return low
 
 
+def bits(low: np.ndarray) -> np.ndarray:
+    """One bit of each MinHash value: bits of two sets agree with probability (1 + similarity) / 2."""
+    return np.packbits(np.bitwise_count(low) & 1).view(np.int64)
+
+
 def least_matches(threshold: float, miss: float = MISS) -> list[int]:
-    """For each number of compared batches, the matches under which a pair is dropped.
+    """For each number of compared batches, the matching bits under which a pair is dropped.
 
-    With a uniform prior, the posterior of the similarity after m matches in n
-    values is Beta(m + 1, n - m + 1); its upper tail is a binomial sum.
+    With a uniform prior, the posterior of the chance p that bits match, after m
+    matches in n, is Beta(m + 1, n - m + 1); its upper tail is a binomial sum.
     """
-    out = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    out, p = [], (1 + threshold) / 2
+    for n in range(BATCH, BITS + 1, BATCH):
         tail, m = 0.0, -1
         while tail < miss:
             m += 1
-            tail += comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
+            tail += exp(lgamma(n + 2) - lgamma(m + 1) - lgamma(n + 2 - m) + m * log(p) + (n + 1 - m) * log(1 - p))
         out.append(m)
     return out
 
 
+def may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Compare two signature columns batch by batch, and stop where a pair can be dropped."""
+    words, matches, out = BATCH // 64, F.lit(0), F.lit(True)
+    for k, fewest in enumerate(least_matches(threshold)):
+        for word in range(k * words, (k + 1) * words):
+            matches = matches + 64 - F.bit_count(F.get(a, F.lit(word)).bitwiseXOR(F.get(b, F.lit(word))))
+        out = out & (matches >= fewest)
+    return out
+
+
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -87,7 +105,7 @@ def _sketch(words: int):
                     batch.column(0),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(one) if len(one) else None for one in sets], pa.binary()),
-                    pa.array([None if one is None else one.astype(np.uint16).tobytes() for one in low], pa.binary()),
+                    pa.array([None if one is None else bits(one) for one in low], pa.list_(pa.int64())),
                     pa.array([None if one is None else [
                         xxhash.xxh3_64_intdigest(one[b * ROWS:(b + 1) * ROWS], seed=b) - 2**63 for b in range(BANDS)
                     ] for one in low], pa.list_(pa.int64())),
@@ -105,22 +123,6 @@ def _sets(words: int):
     return run
 
 
-def _sequential(threshold: float):
-    least = least_matches(threshold)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
-                           for k in ("signature_a", "signature_b"))
-            going, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for k, fewest in enumerate(least):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                matches = matches + (left[going, part] == right[going, part]).sum(1)
-                going, matches = going[matches >= fewest], matches[matches >= fewest]
-            yield batch.select(["a", "b"]).take(pa.array(going))
-    return run
-
-
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -133,13 +135,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     don't matter.
 
     A band that many documents share isn't paired up at once: first each
-    document meets the smallest one of its band, and only documents that this
-    leaves in different components are then compared with each other.
+    document meets the one that has most in common with the band's others, and
+    only documents that this leaves in different components are then compared
+    with each other.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = scratch.save(texts.mapInArrow(
-        _sketch(words), "id long, n_shingles long, digest binary, signature binary, bands array<long>"))
+        _sketch(words), "id long, n_shingles long, digest binary, signature array<long>, bands array<long>"))
 
     copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     classes = sketches.select("id", "n_shingles", "digest").join(copies.where("n > 1").drop("n"), "digest", "left")
@@ -149,22 +152,31 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     single = scratch.save(single.select("id", "n_shingles", "signature", "bands"))
 
     bands = single.select("id", "n_shingles", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = scratch.save(bands.join(shared, "band"))
-    pairs = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = scratch.save(_confirmed(pairs, single, texts, words, percent, scratch))
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    centre = shared.join(company, "id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("centre"))
+    shared = scratch.save(shared.join(centre, "band"))
+    ends = F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")
+    pairs = shared.where("id != centre").select(*ends).distinct()
+    side = single.select("id", "signature")
+    pairs = pairs.join(side.toDF("b", "signature_b"), "b").join(side.toDF("a", "signature_a"), "a")
+    likely = pairs.where(may_be_similar("signature_a", "signature_b", percent / 100)).select("a", "b")
+    links = scratch.save(_confirmed(likely, texts, words, percent, scratch))
     component = scratch.save(connected_components(links, scratch))
 
     # Bands whose members are still in different components: their other pairs.
-    member = shared.join(component, "id", "left").select("band", "id", "first", "n_shingles", F.coalesce("component", "id").alias("component"))
-    open_ = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    member = scratch.save(member.join(open_.where("low != high and n > 2").select("band"), "band"))
+    member = shared.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = member.where("n > 2").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    member = member.join(apart.where("low != high").select("band"), "band").join(side, "id")
+    member = scratch.save(member.select("band", "id", "centre", "n_shingles", "component", "signature"))
     a, b = member.alias("a"), member.alias("b")
     rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.first"))
-                  & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")))
+                  & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.centre")) & (F.col("b.id") != F.col("b.centre"))
+                  & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+                  & may_be_similar("a.signature", "b.signature", percent / 100))
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    more = scratch.save(_confirmed(rest, single, texts, words, percent, scratch))
+    more = scratch.save(_confirmed(rest, texts, words, percent, scratch))
     if not more.isEmpty():
         component = scratch.save(connected_components(links.unionByName(more), scratch))
 
@@ -174,16 +186,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def _confirmed(pairs: DataFrame, single: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs ``(a, b)`` that are as similar as asked for."""
-    def side(table: DataFrame, value: str, end: str) -> DataFrame:
-        return table.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
-
-    likely = pairs.join(side(single, "signature", "b"), "b").join(side(single, "signature", "a"), "a")
-    likely = scratch.save(likely.mapInArrow(_sequential(percent / 100), "a long, b long"))
-    ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are as similar as asked for."""
+    pairs = scratch.save(pairs)
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = scratch.save(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id long, shingles array<long>"))
-    both = likely.join(side(sets, "shingles", "b"), "b").join(side(sets, "shingles", "a"), "a")
+    both = pairs.join(sets.toDF("b", "shingles_b"), "b").join(sets.toDF("a", "shingles_a"), "a")
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both.where(100 * common >= percent * union).select("a", "b")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from landfit.llm import archives, byte_pairs, minhash, mixing, order_sketch, pseudonyms, quality, token_files, toxicity, vectors
 from landfit.llm.shared import Scratch
@@ -34,7 +35,7 @@ def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "documents").join(table(spark, tables_dir, "labels"), "doc_id")
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def _ids_digest(ids: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in byte_pairs.rows_of(ids)], pa.string())
 

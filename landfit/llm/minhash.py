@@ -28,6 +28,8 @@ BITS = 1024
 WORDS = BITS // 64
 #: Signature bits that are compared before the next decision on a pair.
 BATCH = 256
+#: Bits of the map of documents whose texts are looked at again.
+MARKS = 1 << 27
 #: Highest posterior probability of reaching the threshold at which a pair is dropped.
 MISS = 1e-4
 
@@ -168,13 +170,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Bands whose members are still in different components: their other pairs.
     member = shared.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = member.where("n > 2").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    member = member.join(apart.where("low != high").select("band"), "band").join(side, "id")
-    member = scratch.save(member.select("band", "id", "centre", "n_shingles", "component", "signature"))
+    member = member.join(apart.where("low != high").select("band"), "band").join(single.select("id", "signature", "bands"), "id")
+    member = scratch.save(member.select("band", "id", "centre", "n_shingles", "component", "signature", "bands"))
     a, b = member.alias("a"), member.alias("b")
     rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.centre")) & (F.col("b.id") != F.col("b.centre"))
                   & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-                  & may_be_similar("a.signature", "b.signature", percent / 100))
+                  & may_be_similar("a.signature", "b.signature", percent / 100)
+                  & (F.col("a.band") == F.array_min(F.array_intersect("a.bands", "b.bands"))))  # once for all common bands
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     more = scratch.save(_confirmed(rest, texts, words, percent, scratch))
     if not more.isEmpty():
@@ -190,8 +193,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scr
     """The pairs ``(a, b)`` whose full sets are as similar as asked for."""
     pairs = scratch.save(pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = scratch.save(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id long, shingles array<long>"))
+    sets = scratch.save(_marked(texts, ids).join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id long, shingles array<long>"))
     both = pairs.join(sets.toDF("b", "shingles_b"), "b").join(sets.toDF("a", "shingles_a"), "a")
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose hashed id is in a bitmap of ``ids``: all wanted ones and few others.
+
+    The bitmap has ``MARKS`` bits (16 MB) however many ids there are, so it can
+    go to every task, and most texts needn't be shuffled to find the wanted ones.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    bitmap = ids.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bitmap"))
+    place = F.bitmap_bit_position("mark").cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("mark", mark).withColumn("bucket", F.bitmap_bucket_number("mark"))
+    marked = marked.join(F.broadcast(bitmap), "bucket")
+    return marked.where(F.getbit(byte, place % 8) == 1).select(*texts.columns)

@@ -79,10 +79,11 @@ def hashed(word: str, features: WordFeatures) -> set[int]:
 def fit(rated: DataFrame, text_column: str, grade_column: str, features: WordFeatures, mean: bool,
         max_rows: int = 8_000, max_words: int = 2_000, max_features: int = 20_000,
         penalty: float = 3e-3, steps: int = 200) -> OrdinalModel:
-    """Fit the model on at most ``max_rows`` rated rows.
+    """Fit the model on at most ``max_rows`` rated texts.
 
-    The rows are a random sample, repeatable because it is drawn by a hash of
+    The texts are a random sample, repeatable because it is drawn by a hash of
     the text; of each text, at most ``max_words`` distinct words drawn likewise.
+    Copies of a text count once for each grade that they were given.
     These two bounds are what the driver holds.  Of their features, the
     ``max_features`` that alone tell grades apart best are fitted, and an L1
     penalty leaves a weight to fewer still.  Null grades are left out.  With
@@ -103,9 +104,11 @@ def fit(rated: DataFrame, text_column: str, grade_column: str, features: WordFea
             out.append({"place": list(value), "value": list(value.values())})
         return pa.array(out, pa.struct([("place", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
 
-    sample = (rated.where(F.col(grade_column).isNotNull())
-              .select(F.col(text_column).alias("text"), F.col(grade_column).cast("double").alias("grade"))
-              .orderBy(F.xxhash64("text", F.lit(7))).limit(max_rows))
+    # Only hashes are sorted; the features are then made for the drawn texts alone.
+    rated = rated.where(F.col(grade_column).isNotNull()).select(
+        F.col(text_column).alias("text"), F.col(grade_column).cast("double").alias("grade"), F.xxhash64(text_column, F.lit(7)).alias("drawn"))
+    last = rated.select("drawn").distinct().orderBy("drawn").limit(max_rows).agg(F.max("drawn")).first()[0]
+    sample = rated.where(F.col("drawn") <= F.lit(last).cast("long")).dropDuplicates(["drawn", "grade"])
     rows = sample.select("grade", vector("text").alias("x")).toArrow()
     grade = rows["grade"].to_numpy()
     grades = np.unique(grade)

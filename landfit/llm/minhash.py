@@ -23,17 +23,17 @@ from landfit.llm.shared import Scratch
 
 #: At a similarity of 0.8, a pair shares none of the bands with probability 3e-6.
 BANDS, ROWS = 32, 5
-#: MinHash values of which the signature keeps one bit each, in words of 64.
-BITS = 1024
-WORDS = BITS // 64
-#: Signature bits that are compared before the next decision on a pair.
-BATCH = 256
+#: MinHash values of which the signature keeps two bits each, in words of 64: first bits, then second bits.
+VALUES = 1024
+WORDS = VALUES // 64
+#: Signature values that have been compared at each decision on a pair.
+DECISIONS = 256, VALUES
 #: Bits of the map of documents whose texts are looked at again.
 MARKS = 1 << 27
 #: Highest posterior probability of reaching the threshold at which a pair is dropped.
 MISS = 1e-4
 
-_RANDOM = np.random.default_rng(20).integers(0, 2**32, (2, BITS), dtype=np.uint32)
+_RANDOM = np.random.default_rng(20).integers(0, 2**32, (2, VALUES), dtype=np.uint32)
 _FLIP, _FACTOR = _RANDOM[0], _RANDOM[1] | np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +58,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 def signature(shingle: np.ndarray) -> np.ndarray:
     """The MinHash values of a set that isn't empty; the bands are made of the first ones."""
-    low = np.full(BITS, 2**32 - 1, np.uint32)
+    low = np.full(VALUES, 2**32 - 1, np.uint32)
     half = (shingle >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(half), 256):
         low = np.minimum(low, ((half[start:start + 256, None] ^ _FLIP) * _FACTOR).min(0))
@@ -66,18 +66,18 @@ def signature(shingle: np.ndarray) -> np.ndarray:
 
 
 def bits(low: np.ndarray) -> np.ndarray:
-    """One bit of each MinHash value: bits of two sets agree with probability (1 + similarity) / 2."""
-    return np.packbits(np.bitwise_count(low) & 1).view(np.int64)
+    """Two bits of each MinHash value: both agree for two sets with probability (1 + 3 * similarity) / 4."""
+    return np.packbits([np.bitwise_count(low) & 1, np.bitwise_count(low & np.uint32(0x55555555)) & 1]).view(np.int64)
 
 
 def least_matches(threshold: float, miss: float = MISS) -> list[int]:
-    """For each number of compared batches, the matching bits under which a pair is dropped.
+    """For each decision, the matching values under which a pair is dropped.
 
-    With a uniform prior, the posterior of the chance p that bits match, after m
+    With a uniform prior, the posterior of the chance p that values match, after m
     matches in n, is Beta(m + 1, n - m + 1); its upper tail is a binomial sum.
     """
-    out, p = [], (1 + threshold) / 2
-    for n in range(BATCH, BITS + 1, BATCH):
+    out, p = [], (1 + 3 * threshold) / 4
+    for n in DECISIONS:
         tail, m = 0.0, -1
         while tail < miss:
             m += 1
@@ -88,11 +88,12 @@ def least_matches(threshold: float, miss: float = MISS) -> list[int]:
 
 def may_be_similar(a: str, b: str, threshold: float) -> Column:
     """Compare two signature columns batch by batch, and stop where a pair can be dropped."""
-    words, matches, out = BATCH // 64, F.lit(0), F.lit(True)
-    for k, fewest in enumerate(least_matches(threshold)):
-        for word in range(k * words, (k + 1) * words):
-            matches = matches + 64 - F.bit_count(F.get(a, F.lit(word)).bitwiseXOR(F.get(b, F.lit(word))))
-        out = out & (matches >= fewest)
+    differ = lambda word: F.get(a, F.lit(word)).bitwiseXOR(F.get(b, F.lit(word)))
+    matches, out, done = F.lit(0), F.lit(True), 0
+    for values, fewest in zip(DECISIONS, least_matches(threshold)):
+        for word in range(done // 64, values // 64):
+            matches = matches + 64 - F.bit_count(differ(word).bitwiseOR(differ(WORDS + word)))
+        out, done = out & (matches >= fewest), values
     return out
 
 
@@ -157,10 +158,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = scratch.save(bands.join(shared, "band"))
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    centre = shared.join(company, "id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("centre"))
-    shared = scratch.save(shared.join(centre, "band"))
+    centre = shared.join(company, "id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id", "n_shingles")).alias("centre"))
+    shared = scratch.save(shared.join(centre.select("band", F.col("centre.id").alias("centre"), F.col("centre.n_shingles").alias("size")), "band"))
     ends = F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")
-    pairs = shared.where("id != centre").select(*ends).distinct()
+    pairs = shared.where("id != centre").where(_sizes_fit("n_shingles", "size", percent)).select(*ends).distinct()
     side = single.select("id", "signature")
     pairs = pairs.join(side.toDF("b", "signature_b"), "b").join(side.toDF("a", "signature_a"), "a")
     likely = pairs.where(may_be_similar("signature_a", "signature_b", percent / 100)).select("a", "b")
@@ -175,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     a, b = member.alias("a"), member.alias("b")
     rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.centre")) & (F.col("b.id") != F.col("b.centre"))
-                  & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+                  & _sizes_fit("a.n_shingles", "b.n_shingles", percent)
                   & may_be_similar("a.signature", "b.signature", percent / 100)
                   & (F.col("a.band") == F.array_min(F.array_intersect("a.bands", "b.bands"))))  # once for all common bands
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -189,6 +190,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    """Sets of these sizes can be as similar as asked for."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are as similar as asked for."""
     pairs = scratch.save(pairs)

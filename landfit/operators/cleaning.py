@@ -202,14 +202,13 @@ def bad_rows(parsed: DataFrame) -> DataFrame:
 
 
 def clean_or_fail(parsed: DataFrame, layout: LineLayout) -> DataFrame:
-    """The clean table, but the job fails on the first rejected line.
+    """The clean table, or a ValueError that names the first rejected line.
 
-    The check is a filter that raises an error naming the file and line, so
-    it runs in the same pass as the parsing and can't be pruned away.
+    All lines are checked before the table is returned, so no row of a dirty
+    input is ever read.
     """
-    message = F.concat(
-        F.lit(f"unparseable {layout.table} line: "), F.col("file_name"), F.lit(":"),
-        F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"), F.lit(")"),
-    )
-    checked = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
-    return checked.select(*CLEAN_COLUMNS[layout.table])
+    rejected = parsed.where(F.col("reason").isNotNull())
+    first = rejected.agg(F.min(F.struct("file_name", "line_no", "reason")).alias("line")).first()["line"]
+    if first is not None:
+        raise ValueError(f"unparseable {layout.table} line: {first.file_name}:{first.line_no} ({first.reason})")
+    return clean_rows(parsed, layout)

@@ -33,6 +33,18 @@ def split_fields(data_lines: DataFrame, layout: LineLayout) -> DataFrame:
     )
 
 
+# The CSV parser fails on lines of over 20,480 fields; shorter texts can't have as many.
+LONG_LINE = 20_000
+# A quoted field, which may hold commas and doubled quotes, or text up to a comma.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+
+
+def _first_fields(line: F.Column, width: int) -> F.Column:
+    """A long line up to its ``width``-th field; others as they are."""
+    cut = F.regexp_extract(line, f"^(?:{_CSV_FIELD},){{0,{width - 1}}}{_CSV_FIELD}", 0)
+    return F.when(F.length(line) > LONG_LINE, cut).otherwise(line)
+
+
 def csv_records(data_lines: DataFrame, layout: LineLayout) -> DataFrame:
     """Each data line read as one standard CSV record with all-text fields.
 
@@ -43,7 +55,7 @@ def csv_records(data_lines: DataFrame, layout: LineLayout) -> DataFrame:
     """
     schema = ", ".join(f"`{name}` string" for name in layout.fields)
     body = text.drop_trailing_cr("line")
-    record = F.from_csv(body, schema, {
+    record = F.from_csv(_first_fields(body, layout.width), schema, {
         "mode": "PERMISSIVE",
         "quote": '"',
         "escape": '"',

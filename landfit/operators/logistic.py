@@ -53,7 +53,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
     """Maximum-likelihood coefficients ``[("intercept", b), (feature, w), ...]``.
 
     Label 1.0 is the positive class.  Raises ValueError when there are no rows
-    or only one class, where the maximiser does not exist.
+    or only one class, where the maximiser does not exist, and when the steps don't
+    settle within ``max_iter`` passes, as with classes that the features separate.
 
     Newton converges quadratically, so iteration stops once a step (in
     standardised units) is below ``tol``: the step just taken leaves an error
@@ -108,6 +109,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
             beta = beta + step
             if np.max(np.abs(step)) < tol:
                 break
+        else:
+            raise ValueError(f"logistic fit didn't converge in {max_iter} passes; do the features separate the classes?")
     finally:
         data.unpersist()
     weights = beta[1:] / scale

@@ -28,14 +28,15 @@ def document_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, quality and the three features for every labelled document."""
     text_ = F.coalesce(F.col("text"), F.lit(""))
     n_chars = F.coalesce(F.col("n_chars"), F.length(text_).cast("bigint"))
-    docs = documents.select("doc_id", "text", "n_chars")
-    return docs.join(labels.select("doc_id", "quality"), "doc_id").select(
+    # Three numbers a document go through the join, not its text.
+    docs = documents.select(
         "doc_id",
-        F.col("quality").cast("double").alias("quality"),
         F.log(n_chars + 1).alias("log_chars"),
         char_share(text_, " ").alias("space_share"),
         char_share(text_, ".").alias("stop_share"),
     )
+    ratings = labels.select("doc_id", F.col("quality").cast("double").alias("quality"))
+    return docs.join(ratings, "doc_id").select("doc_id", "quality", *FEATURES)
 
 
 def document_quality_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

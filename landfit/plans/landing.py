@@ -47,21 +47,20 @@ def file_audit(lines: DataFrame, layout: LineLayout) -> DataFrame:
     latest = F.max(F.struct("landed_at", "line")).getField("line")
     per_line = lines.groupBy("file_name", "line_no").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("landed_at").alias("deliveries"),
-        F.count_distinct("line").alias("texts"),
+        (F.min("line") < F.max("line")).alias("corrected"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
         latest.alias("line"),
     )
     parsed = PARSERS[layout.table](
-        per_line, extra=("rows", "deliveries", "texts", "first_landed", "last_landed"))
+        per_line, extra=("rows", "corrected", "first_landed", "last_landed"))
     header = is_header(F.col("line"), layout)
     bad = ~header & F.col("reason").isNotNull()
     per_line = parsed.select(
         "file_name", "rows", "first_landed", "last_landed",
         header.cast("long").alias("header"),
-        (F.col("deliveries") >= 2).cast("long").alias("redelivered"),
-        (F.col("texts") >= 2).cast("long").alias("corrected"),
+        (F.col("first_landed") < F.col("last_landed")).cast("long").alias("redelivered"),
+        F.col("corrected").cast("long").alias("corrected"),
         bad.cast("long").alias("bad"),
     )
     return per_line.groupBy("file_name").agg(

@@ -22,12 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfit.operators.current import LATEST_FIRST, LINE_KEY, latest_per_key
+from landfit.sources.landing import read_if_present
 from landfit.sources.workspace import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
@@ -61,10 +61,8 @@ class KeyedTable:
         return f"{self.path}/_layout"
 
     def _recorded_buckets(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.schema("buckets int").json(self._layout_path()).first()
-        except AnalysisException:
-            return None
+        layout = read_if_present(spark.read.schema("buckets int"), "json", self._layout_path())
+        row = None if layout is None else layout.first()
         return None if row is None else row["buckets"]
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -73,12 +71,7 @@ class KeyedTable:
         return None if stored is None else stored.drop(BUCKET)
 
     def _read_stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            df = spark.read.schema(self._stored_schema()).parquet(self.path)
-            df.limit(0).collect()
-        except AnalysisException:
-            return None
-        return df
+        return read_if_present(spark.read.schema(self._stored_schema()), "parquet", self.path)
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, the greatest (or least) row per key winning."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # One row per delivered line: the file it came from, its one-based line number,
@@ -22,6 +23,25 @@ def table_path(tables_dir: str, table: str) -> str:
     return os.path.join(tables_dir, f"{table}.parquet")
 
 
+def stream_path(tables_dir: str, table: str) -> str:
+    """The same table for a file stream, whether it is one file or a folder of part files.
+
+    A file stream takes a folder or a pattern, not a single file, so the path is
+    written as a pattern that only the table's own name matches.
+    """
+    return os.path.join(tables_dir, f"{table}.parque[t]")
+
+
+def read_if_present(reader: DataFrameReader, kind: str, path: str) -> DataFrame | None:
+    """What ``reader`` finds at ``path``, or None if nothing is there; other failures are raised."""
+    try:
+        return reader.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read one parquet table of the folder as it is."""
     return spark.read.parquet(table_path(tables_dir, table))

@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Bumped when the layout of written tables changes, so older tables are not reused.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

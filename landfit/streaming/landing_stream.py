@@ -3,9 +3,9 @@
 A landing feed is read as a file stream.  Each micro-batch is parsed and
 merged into a keyed state table (see :class:`KeyedTable`) that holds, per
 (file_name, line_no), the latest delivery with its status (header, clean or
-bad), the quarantine reason, the typed columns and, for scoring jobs, the
-model's outputs.  The clean table, the quarantine and the prediction table
-are filters over that state.
+bad), the quarantine reason and the typed columns.  The clean table and the
+quarantine are filters over that state.  Predictions are worked out when they
+are read, so all lines have the scores of the model as it is then.
 
 Why the result does not depend on batching: the merge keeps the greatest
 landing time per key, so arrival order, weeks-late lines and a replayed batch
@@ -23,7 +23,7 @@ from landfit.operators import cleaning, linear, logistic
 from landfit.operators.lines import is_header
 from landfit.operators.model_terms import MPG_MODEL, OUTCOME_MODEL, published_coefficients
 from landfit.sources.keyed_table import KeyedTable
-from landfit.sources.landing import LANDING_SCHEMA, read_model_terms
+from landfit.sources.landing import LANDING_SCHEMA, read_model_terms, stream_path
 from landfit.sources.layouts import CARS, CLIENTS, LineLayout
 from landfit.sources.workspace import job_dir
 
@@ -50,26 +50,26 @@ class LandingStream:
             *[c for c in parsed.columns if c != "reason"],
             F.when(header, F.lit(None).cast("string")).otherwise(F.col("reason")).alias("reason"),
             status.alias("status"))
-        for name, score in self.scores:
-            parsed = parsed.withColumn(name, F.when(F.col("status") == "clean", score))
         return parsed
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of landed rows into the state table."""
         self.table.upsert(self.spark, self._state(batch))
 
-    def run(self, source_dir: str, file_glob: str, available_now: bool = True,
+    def run(self, source: str, file_glob: str | None = None, available_now: bool = True,
             max_files_per_trigger: int | None = None):
-        """Start the streaming query over the landing files matching ``file_glob``.
+        """Start the streaming query over the landing files in ``source``, a folder or path
+        pattern, or over those of its files whose names match ``file_glob``.
 
         With ``available_now`` the query processes what has landed and stops;
         otherwise it keeps running and the caller owns the returned query.
         """
-        reader = (self.spark.readStream.schema(LANDING_SCHEMA)
-                  .option("pathGlobFilter", file_glob))
+        reader = self.spark.readStream.schema(LANDING_SCHEMA)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        writer = (reader.parquet(source_dir).writeStream
+        writer = (reader.parquet(source).writeStream
                   .foreachBatch(self.merge_batch)
                   .option("checkpointLocation", f"{self.root}/checkpoint"))
         if available_now:
@@ -81,7 +81,7 @@ class LandingStream:
     def state(self) -> DataFrame | None:
         return self.table.read(self.spark)
 
-    def _where(self, status: str, columns: tuple[str, ...]) -> DataFrame:
+    def _where(self, status: str, columns: tuple[str | Column, ...]) -> DataFrame:
         state = self.state()
         if state is None:
             empty = self.spark.createDataFrame([], LANDING_SCHEMA)
@@ -97,11 +97,9 @@ class LandingStream:
         return self._where("bad", cleaning.BAD_LINES_COLUMNS)
 
     def scored(self, columns: tuple[str, ...]) -> DataFrame:
-        return self._where("clean", columns)
-
-
-def _landing_file(layout: LineLayout) -> str:
-    return f"{layout.table}.parquet"
+        """The clean lines with the stream's scores."""
+        scores = {name: score.alias(name) for name, score in self.scores}
+        return self._where("clean", tuple(scores.get(name, name) for name in columns))
 
 
 def _publish(stream: LandingStream, root: str, clean_name: str) -> DataFrame:
@@ -115,7 +113,7 @@ def mpg_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean survey cars kept current by a stream over the landed survey lines."""
     root = job_dir(spark, tables_dir, "mpg_landing_stream")
     stream = LandingStream(spark, CARS, root)
-    stream.run(tables_dir, _landing_file(CARS))
+    stream.run(stream_path(tables_dir, CARS.table))
     return _publish(stream, root, "clean_cars")
 
 
@@ -123,7 +121,7 @@ def bank_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bank contacts kept current by a stream over the landed contact lines."""
     root = job_dir(spark, tables_dir, "bank_landing_stream")
     stream = LandingStream(spark, CLIENTS, root)
-    stream.run(tables_dir, _landing_file(CLIENTS))
+    stream.run(stream_path(tables_dir, CLIENTS.table))
     return _publish(stream, root, "clean_clients")
 
 
@@ -132,7 +130,7 @@ def mpg_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefficients = published_coefficients(read_model_terms(spark, tables_dir), MPG_MODEL)
     stream = LandingStream(spark, CARS, job_dir(spark, tables_dir, "mpg_stream_scoring"),
                            scores=[("prediction", linear.linear_predictor(coefficients))])
-    stream.run(tables_dir, _landing_file(CARS))
+    stream.run(stream_path(tables_dir, CARS.table))
     return stream.scored(("file_name", "line_no", "mpg", "prediction"))
 
 
@@ -142,5 +140,5 @@ def bank_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     margin, probability, prediction = logistic.logistic_columns(coefficients)
     scores = [("margin", margin), ("probability", probability), ("prediction", prediction)]
     stream = LandingStream(spark, CLIENTS, job_dir(spark, tables_dir, "bank_stream_scoring"), scores=scores)
-    stream.run(tables_dir, _landing_file(CLIENTS))
+    stream.run(stream_path(tables_dir, CLIENTS.table))
     return stream.scored(("file_name", "line_no", "outcome", "margin", "probability", "prediction"))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from landfit.operators.current import landing_day
 from landfit.sources.keyed_table import KeyedTable
-from landfit.sources.landing import LANDING_SCHEMA
+from landfit.sources.landing import LANDING_SCHEMA, read_if_present, stream_path
 from landfit.sources.layouts import CARS, CLIENTS, PRICES
 from landfit.sources.workspace import ensure_checkpoint_dir, job_dir
 
@@ -57,16 +57,17 @@ class VolumeStream:
             self.first_seen.upsert(self.spark, rows.select("source", "file_name", "line_no", "landed_at"))
         return merge
 
-    def run(self, source_dir: str, table: str, file_glob: str | None = None, available_now: bool = True,
+    def run(self, source: str, table: str, file_glob: str | None = None, available_now: bool = True,
             max_files_per_trigger: int | None = None):
-        """Stream one landing feed: the files in ``source_dir`` matching ``file_glob``
-        (by default ``<table>.parquet``), reported under the source name ``table``."""
+        """Stream one landing feed, reported under the source name ``table``: the files in
+        ``source``, a folder or path pattern, or those whose names match ``file_glob``."""
         ensure_checkpoint_dir(self.spark)
-        glob = file_glob or f"{table}.parquet"
-        reader = self.spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", glob)
+        reader = self.spark.readStream.schema(LANDING_SCHEMA)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        writer = (reader.parquet(source_dir).writeStream.foreachBatch(self._merge(table))
+        writer = (reader.parquet(source).writeStream.foreachBatch(self._merge(table))
                   .option("checkpointLocation", f"{self.root}/checkpoint/{table}"))
         if available_now:
             query = writer.trigger(availableNow=True).start()
@@ -77,10 +78,8 @@ class VolumeStream:
     def report(self) -> DataFrame:
         """source, day, rows, files, new_lines, bytes, from what has been merged so far."""
         partial_schema = "source string, day date, file_name string, rows bigint, bytes bigint, batch string"
-        try:
-            partials = self.spark.read.schema(partial_schema).parquet(self.partials)
-            partials.limit(0).collect()
-        except Exception:
+        partials = read_if_present(self.spark.read.schema(partial_schema), "parquet", self.partials)
+        if partials is None:
             partials = self.spark.createDataFrame([], partial_schema)
         volume = partials.groupBy("source", "day").agg(
             F.sum("rows").alias("rows"), F.count_distinct("file_name").alias("files"),
@@ -100,5 +99,5 @@ def landing_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily landing volume of all three feeds, computed by streams."""
     stream = VolumeStream(spark, job_dir(spark, tables_dir, "landing_volume_stream"))
     for layout in (CLIENTS, CARS, PRICES):
-        stream.run(tables_dir, layout.table)
+        stream.run(stream_path(tables_dir, layout.table), layout.table)
     return stream.report()

@@ -1,27 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a fresh folder per test."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("bank_lines", "mpg_lines", "price_lines", "model_terms", "orders", "documents", "labels")
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,62 +29,3 @@ def spark():
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="landfit-test-")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    return v
-
-
-def _sort_key(row):
-    def k(v):
-        if v is None:
-            return (0, "")
-        if isinstance(v, float):
-            return (1, f"{v:.6e}")
-        if isinstance(v, int) and not isinstance(v, bool):
-            return (1, f"{float(v):.6e}")
-        return (2, repr(v))
-    return tuple(k(v) for v in row)
-
-
-def _close(a, b, rel):
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is None and b is None
-        if a == "NaN" or b == "NaN":
-            return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(spark_rows, duck_rows, rel=1e-9, ordered=False):
-    left = [tuple(_norm(v) for v in r) for r in spark_rows]
-    right = [tuple(_norm(v) for v in r) for r in duck_rows]
-    assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
-    if not ordered:
-        left.sort(key=_sort_key)
-        right.sort(key=_sort_key)
-    for a, b in zip(left, right):
-        assert _close(a, b, rel), f"rows differ:\n spark {a}\n sql   {b}"

@@ -11,7 +11,7 @@ from landfit.plans import cars, clients, pipeline
 from landfit.sources.layouts import CARS, CLIENTS
 from landfit.sources.workspace import job_dir
 
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def _pairwise_auc(scores, labels):

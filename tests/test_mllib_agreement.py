@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from landfit.operators import features, linear, logistic, roc
 from landfit.plans import cars, clients
 
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def test_least_squares_and_r2_agree_with_mllib(spark):

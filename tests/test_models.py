@@ -13,7 +13,7 @@ from landfit.operators import binning, features, linear, logistic, profile, roc
 from landfit.operators.model_terms import validate_model_terms
 from landfit.plans import cars, clients
 
-from conftest import data_dir
+from table_checks import data_dir
 
 
 # --- profiles ---------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from landfit.operators.lines import csv_records, drop_header, split_fields
 from landfit.sources.landing import LANDING_SCHEMA
 from landfit.sources.layouts import CARS, CLIENTS, PRICES
 
-from conftest import data_dir
+from table_checks import data_dir
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -102,6 +102,12 @@ def test_csv_records_match_python_csv(spark):
         assert got[i + 1] == expected, s
 
 
+def test_csv_records_of_a_very_wide_line(spark):
+    wide = 'a,"b, ""c""",d,4,5,6,7,"n, m"' + "," * 25_000
+    (row,) = csv_records(lines_df(spark, [("t", 1, wide)]), CARS).collect()
+    assert tuple(row)[2:] == ("a", 'b, "c"', "d", "4", "5", "6", "7", "n, m")
+
+
 def test_csv_records_skip_empty_lines(spark):
     rows = [("t", 1, ""), ("t", 2, "\r"), ("t", 3, " ")]
     got = [(r.line_no, r.mpg) for r in csv_records(lines_df(spark, rows), CARS).collect()]

@@ -12,7 +12,7 @@ from landfit.plans import cars, clients, landing, prices
 from landfit.sources.landing import read_model_terms
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 
 JOBS = [cars.clean_cars, cars.bad_lines_cars, cars.csv_scan_cars, cars.describe_cars, cars.scatter_grid_cars,
         cars.linreg_predict_mpg, clients.clean_clients, clients.class_distribution_clients,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfit.functions import text
 from landfit.plans import cars, clients, prices
 
-from conftest import data_dir
+from table_checks import data_dir
 
 # Python statement of a finite decimal literal, independent of the Spark code.
 _NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")

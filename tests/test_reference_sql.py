@@ -7,7 +7,7 @@ import pytest
 from landfit.plans import cars, clients, landing, prices
 from landfit.plans import reference_sql as sql
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 
 CASES = {
     "mpg_current_lines": (cars.mpg_current_lines, sql.MPG_CURRENT_LINES),

@@ -16,7 +16,7 @@ from landfit.sources.landing import LANDING_SCHEMA, read_model_terms
 from landfit.sources.layouts import CARS
 from landfit.streaming.landing_stream import LandingStream
 
-from conftest import data_dir
+from table_checks import data_dir
 
 T0 = dt.datetime(2026, 5, 1, 8, 0, 0)
 
@@ -109,6 +109,25 @@ def test_scoring_stream_equals_batch_scoring(spark, scratch):
     assert _rows(got) == _rows(cars.linreg_predict_mpg(spark, tables))
 
 
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from landfit.plans import landing
+    from landfit.streaming import landing_stream, volume_stream
+
+    tables = data_dir("odd")
+    for table in ("bank_lines", "mpg_lines", "price_lines", "model_terms"):
+        rows = spark.read.parquet(os.path.join(tables, f"{table}.parquet"))
+        rows.repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    assert _rows(landing_stream.mpg_landing_stream(spark, scratch)) == _rows(cars.clean_cars(spark, tables))
+    assert _rows(landing_stream.mpg_stream_scoring(spark, scratch)) == _rows(cars.linreg_predict_mpg(spark, tables))
+    assert _rows(volume_stream.landing_volume_stream(spark, scratch)) == _rows(landing.landing_volume_by_day(spark, tables))
+    # Published anew (made-up coefficients), the model also scores the lines that landed before.
+    terms = spark.read.parquet(os.path.join(tables, "model_terms.parquet")).toPandas()
+    terms["coefficient"] += 1.0
+    schema = spark.read.parquet(os.path.join(tables, "model_terms.parquet")).schema
+    spark.createDataFrame(terms, schema).write.mode("overwrite").parquet(os.path.join(scratch, "model_terms.parquet"))
+    assert _rows(landing_stream.mpg_stream_scoring(spark, scratch)) == _rows(cars.linreg_predict_mpg(spark, scratch))
+
+
 def _land(folder, name, rows):
     """Write made-up landing rows as one parquet file."""
     import pyarrow as pa

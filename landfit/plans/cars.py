@@ -18,6 +18,7 @@ from landfit.plans import pipeline
 from landfit.sources import csv_files
 from landfit.sources.landing import read_model_terms
 from landfit.sources.layouts import CARS
+from landfit.sources.versions import write_version
 from landfit.sources.workspace import job_dir
 
 TRAIN_SHARE = 0.6
@@ -110,7 +111,7 @@ def assemble_features_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_test_split_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the repeatable 60/40 assignment of the clean cars."""
     assignment = features.assign_split(clean_cars(spark, tables_dir), TRAIN_SHARE)
-    return pipeline.write_table(assignment, job_dir(spark, tables_dir, "train_test_split_cars"))
+    return write_version(assignment, job_dir(spark, tables_dir, "train_test_split_cars"))
 
 
 def split_counts_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def linreg_fit_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefficients = linear.fit_least_squares(clean_cars(spark, tables_dir),
                                             features.CAR_LABEL, features.CAR_FEATURES)
     table = linear.coefficient_table(spark, coefficients)
-    return pipeline.write_table(table, job_dir(spark, tables_dir, "linreg_fit_mpg"))
+    return write_version(table, job_dir(spark, tables_dir, "linreg_fit_mpg"))
 
 
 def linreg_fit_r2_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,16 +195,16 @@ def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         with_split = cleaning.clean_rows(parsed, CARS).withColumn(
             "split", features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, features.LINE_SPLIT_KEY))
-        cars = pipeline.write_table(with_split, f"{root}/clean_cars", "split")
-        bad = pipeline.write_table(cleaning.bad_rows(parsed), f"{root}/bad_lines")
+        cars = write_version(with_split, f"{root}/clean_cars", "split")
+        bad = write_version(cleaning.bad_rows(parsed), f"{root}/bad_lines")
     finally:
         parsed.unpersist()
-    pipeline.write_table(cars.select("file_name", "line_no", "split"), f"{root}/split")
+    write_version(cars.select("file_name", "line_no", "split"), f"{root}/split")
     counts = {r["split"]: r["n"] for r in cars.groupBy("split").count().withColumnRenamed("count", "n").collect()}
     train = cars.where(F.col("split") == "train")
     coefficients = linear.fit_least_squares(train, features.CAR_LABEL, features.CAR_FEATURES)
-    pipeline.write_table(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
-    predictions = pipeline.write_table(
+    write_version(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
+    predictions = write_version(
         cars.where(F.col("split") == "test").select(
             "file_name", "line_no", "mpg", linear.linear_predictor(coefficients).alias("prediction")),
         f"{root}/predictions")
@@ -215,7 +216,7 @@ def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
           terms["displacement"], terms["weight"], r2_value)],
         "n_clean bigint, n_bad bigint, n_train bigint, n_test bigint, intercept double, "
         "acceleration double, displacement double, weight double, r2 double")
-    return pipeline.write_table(metrics, f"{root}/metrics")
+    return write_version(metrics, f"{root}/metrics")
 
 
 def mpg_exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:

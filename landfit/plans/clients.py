@@ -18,6 +18,7 @@ from landfit.plans import pipeline
 from landfit.plans.holdout import auc_by_split
 from landfit.sources.landing import read_model_terms
 from landfit.sources.layouts import CLIENTS
+from landfit.sources.versions import write_version
 from landfit.sources.workspace import job_dir
 
 TRAIN_SHARE = 0.7
@@ -103,7 +104,7 @@ def assemble_features_clients(spark: SparkSession, tables_dir: str) -> DataFrame
 def train_test_split_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the repeatable 70/30 assignment of the clean clients."""
     assignment = features.assign_split(clean_clients(spark, tables_dir), TRAIN_SHARE)
-    return pipeline.write_table(assignment, job_dir(spark, tables_dir, "train_test_split_clients"))
+    return write_version(assignment, job_dir(spark, tables_dir, "train_test_split_clients"))
 
 
 def split_counts_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def logreg_fit_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum-likelihood logistic fit over all clean clients; writes the coefficients."""
     coefficients = _fit(clean_clients(spark, tables_dir))
     table = linear.coefficient_table(spark, coefficients)
-    return pipeline.write_table(table, job_dir(spark, tables_dir, "logreg_fit_clients"))
+    return write_version(table, job_dir(spark, tables_dir, "logreg_fit_clients"))
 
 
 def auc_train_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,16 +203,16 @@ def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         with_split = cleaning.clean_rows(parsed, CLIENTS).withColumn(
             "split", features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, features.LINE_SPLIT_KEY))
-        clients = pipeline.write_table(with_split, f"{root}/clean_clients", "split")
-        bad = pipeline.write_table(cleaning.bad_rows(parsed), f"{root}/bad_lines")
+        clients = write_version(with_split, f"{root}/clean_clients", "split")
+        bad = write_version(cleaning.bad_rows(parsed), f"{root}/bad_lines")
     finally:
         parsed.unpersist()
-    pipeline.write_table(clients.select("file_name", "line_no", "split"), f"{root}/split")
+    write_version(clients.select("file_name", "line_no", "split"), f"{root}/split")
     train = clients.where(F.col("split") == "train")
     test = clients.where(F.col("split") == "test")
     coefficients = _fit(train)
-    pipeline.write_table(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
-    pipeline.write_table(
+    write_version(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
+    write_version(
         test.select("file_name", "line_no", "outcome", *logistic.logistic_scores(coefficients)),
         f"{root}/test_scores")
     margin = linear.linear_predictor(coefficients).alias("margin")
@@ -219,7 +220,7 @@ def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = spark.createDataFrame(
         [(n_train + n_test, bad.count(), n_train, n_test, auc_train, auc_test)],
         "n_clean bigint, n_bad bigint, n_train bigint, n_test bigint, auc_train double, auc_test double")
-    return pipeline.write_table(metrics, f"{root}/metrics")
+    return write_version(metrics, f"{root}/metrics")
 
 
 def bank_exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from landfit.operators.lines import drop_header, split_fields
 from landfit.sources.keyed_table import KeyedTable
 from landfit.sources.landing import read_landing
 from landfit.sources.layouts import LineLayout
+from landfit.sources.versions import write_version
 from landfit.sources.workspace import job_dir
 
 CURRENT_LINES_SCHEMA = T.StructType([
@@ -57,15 +58,6 @@ def clean(spark: SparkSession, tables_dir: str, layout: LineLayout) -> DataFrame
     return cleaning.clean_rows(parsed(spark, tables_dir, layout), layout)
 
 
-def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the job-owned table at ``path`` with ``df`` and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def current_lines_table(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str) -> KeyedTable:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return KeyedTable(job_dir(spark, tables_dir, job), CURRENT_LINES_SCHEMA, buckets=max(1, buckets))
@@ -85,7 +77,7 @@ def upsert_current_lines(spark: SparkSession, tables_dir: str, layout: LineLayou
 def quarantine(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str) -> DataFrame:
     """Write the rejected data lines with their reason and return the written table."""
     bad = cleaning.bad_rows(parsed(spark, tables_dir, layout))
-    return write_table(bad, job_dir(spark, tables_dir, job))
+    return write_version(bad, job_dir(spark, tables_dir, job))
 
 
 def key_order(df: DataFrame) -> DataFrame:

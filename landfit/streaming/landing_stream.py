@@ -25,6 +25,7 @@ from landfit.operators.model_terms import MPG_MODEL, OUTCOME_MODEL, published_co
 from landfit.sources.keyed_table import KeyedTable
 from landfit.sources.landing import LANDING_SCHEMA, read_model_terms, stream_path
 from landfit.sources.layouts import CARS, CLIENTS, LineLayout
+from landfit.sources.versions import write_version
 from landfit.sources.workspace import job_dir
 
 class LandingStream:
@@ -104,9 +105,8 @@ class LandingStream:
 
 def _publish(stream: LandingStream, root: str, clean_name: str) -> DataFrame:
     """Write snapshots of the clean table and the quarantine; return the clean one."""
-    stream.quarantine().write.mode("overwrite").parquet(f"{root}/bad_lines")
-    stream.clean().write.mode("overwrite").parquet(f"{root}/{clean_name}")
-    return stream.spark.read.parquet(f"{root}/{clean_name}")
+    write_version(stream.quarantine(), f"{root}/bad_lines")
+    return write_version(stream.clean(), f"{root}/{clean_name}")
 
 
 def mpg_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

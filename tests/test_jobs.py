@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landfit.operators import features
 from landfit.plans import cars, clients, pipeline
 from landfit.sources.layouts import CARS, CLIENTS
+from landfit.sources.versions import read_latest
 from landfit.sources.workspace import job_dir
 
 from table_checks import data_dir
@@ -25,9 +26,9 @@ def test_regression_job_matches_its_written_tables(spark):
     tables = data_dir("sf0.01")
     metrics = cars.mpg_regression_job(spark, tables).first()
     root = job_dir(spark, tables, "mpg_regression_job")
-    clean = spark.read.parquet(f"{root}/clean_cars")
-    split = spark.read.parquet(f"{root}/split")
-    bad = spark.read.parquet(f"{root}/bad_lines")
+    clean = read_latest(spark, f"{root}/clean_cars")
+    split = read_latest(spark, f"{root}/split")
+    bad = read_latest(spark, f"{root}/bad_lines")
     data_lines = pipeline.data_lines(spark, tables, CARS).count()
     assert metrics.n_clean + metrics.n_bad == data_lines
     assert metrics.n_bad == bad.count() and metrics.n_train + metrics.n_test == metrics.n_clean
@@ -52,8 +53,8 @@ def test_classification_job_matches_its_written_tables(spark):
     metrics = clients.bank_classification_job(spark, tables).first()
     root = job_dir(spark, tables, "bank_classification_job")
     assert metrics.n_clean + metrics.n_bad == pipeline.data_lines(spark, tables, CLIENTS).count()
-    coefficients = dict((r.term, r.coefficient) for r in spark.read.parquet(f"{root}/coefficients").collect())
-    clean = spark.read.parquet(f"{root}/clean_clients")
+    coefficients = dict((r.term, r.coefficient) for r in read_latest(spark, f"{root}/coefficients").collect())
+    clean = read_latest(spark, f"{root}/clean_clients")
     margin = F.lit(coefficients["intercept"])
     for name in features.CLIENT_FEATURES:
         margin = margin + F.lit(coefficients[name]) * F.col(name)
@@ -63,5 +64,5 @@ def test_classification_job_matches_its_written_tables(spark):
         scores = [r.m for r in rows]
         assert len(rows) == (metrics.n_train if split == "train" else metrics.n_test)
         assert expected == pytest.approx(_pairwise_auc(scores, labels), abs=1e-12)
-    test_scores = spark.read.parquet(f"{root}/test_scores")
+    test_scores = read_latest(spark, f"{root}/test_scores")
     assert test_scores.count() == metrics.n_test

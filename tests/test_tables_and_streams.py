@@ -14,6 +14,7 @@ from landfit.sources import csv_files
 from landfit.sources.keyed_table import KeyedTable
 from landfit.sources.landing import LANDING_SCHEMA, read_model_terms
 from landfit.sources.layouts import CARS
+from landfit.sources.versions import latest_version, read_latest, version_path, write_version
 from landfit.streaming.landing_stream import LandingStream
 
 from table_checks import data_dir
@@ -41,6 +42,32 @@ def test_keyed_table_upserts(spark, scratch):
     assert _rows(table.read(spark)) == expected
 
 
+def test_stopped_upsert_changes_nothing_and_old_reads_go_on(spark, scratch):
+    path = os.path.join(scratch, "t")
+    table = KeyedTable(path, pipeline.CURRENT_LINES_SCHEMA, buckets=2)
+    assert table.read(spark) is None
+    table.upsert(spark, spark.createDataFrame([], LANDING_SCHEMA))
+    assert _rows(table.read(spark)) == []
+    first = spark.createDataFrame([(name, 1, "old", T0) for name in "abcdef"], LANDING_SCHEMA)
+    table.upsert(spark, first)
+    handed_out, before = table.read(spark), _rows(first)
+    later = spark.createDataFrame([("a", 1, "new", T0 + dt.timedelta(days=1))], LANDING_SCHEMA)
+    table.upsert(spark, later)
+    after = _rows(table.read(spark))
+    assert _rows(handed_out) == before and after == _rows(later) + before[1:]
+    # Without its success marker, the last version is one whose write was stopped.
+    os.remove(os.path.join(version_path(path, latest_version(spark, path)), "_SUCCESS"))
+    assert _rows(table.read(spark)) == before
+    table.upsert(spark, later)
+    assert _rows(table.read(spark)) == after
+
+
+def test_replaced_tables_stay_readable(spark, scratch):
+    old = write_version(spark.range(3), scratch)
+    new = write_version(spark.range(5), scratch)
+    assert (old.count(), new.count(), read_latest(spark, scratch).count()) == (3, 5, 5)
+
+
 def test_current_lines_job_is_idempotent(spark):
     tables = data_dir("sf0.001")
     once = _rows(cars.mpg_current_lines(spark, tables))

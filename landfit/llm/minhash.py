@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     more = scratch.save(_confirmed(rest, texts, words, percent, scratch))
     if not more.isEmpty():
-        component = scratch.save(connected_components(links.unionByName(more), scratch))
+        known = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        component = scratch.save(connected_components(known.unionByName(more), scratch))
 
     found = classes.join(component.withColumnRenamed("id", "class"), "class", "left")
     found = found.withColumn("component_id", F.coalesce("component", "class"))

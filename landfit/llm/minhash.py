@@ -165,8 +165,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     side = single.select("id", "signature")
     pairs = pairs.join(side.toDF("b", "signature_b"), "b").join(side.toDF("a", "signature_a"), "a")
     likely = pairs.where(may_be_similar("signature_a", "signature_b", percent / 100)).select("a", "b")
-    links = scratch.save(_confirmed(likely, texts, words, percent, scratch))
-    component = scratch.save(connected_components(links, scratch))
+    component = scratch.save(connected_components(_confirmed(likely, texts, words, percent, scratch), scratch))
 
     # Bands whose members are still in different components: their other pairs.
     member = shared.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -181,12 +180,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   & (F.col("a.band") == F.array_min(F.array_intersect("a.bands", "b.bands"))))  # once for all common bands
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     more = scratch.save(_confirmed(rest, texts, words, percent, scratch))
-    if not more.isEmpty():
-        known = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        component = scratch.save(connected_components(known.unionByName(more), scratch))
-
     found = classes.join(component.withColumnRenamed("id", "class"), "class", "left")
-    found = found.withColumn("component_id", F.coalesce("component", "class"))
+    found = found.select("id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    if not more.isEmpty():  # these links join whole components, so only those are searched
+        for end in ("a", "b"):
+            known = component.select(F.col("id").alias(end), "component")
+            more = more.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        joined = connected_components(more, scratch).toDF("component_id", "joined")
+        found = found.join(joined, "component_id", "left").withColumn("component_id", F.coalesce("joined", "component_id"))
     return found.select(F.col("id").alias(id_column), "n_shingles", "component_id",
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

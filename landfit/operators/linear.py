@@ -10,6 +10,7 @@ where the normal equations are solved.  No row leaves the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,47 @@ def fit_least_squares(df: DataFrame, label: str, features: Sequence[str]) -> Coe
     return [(INTERCEPT, float(b))] + [(f, float(v)) for f, v in zip(features, w)]
 
 
+def cross_validated_r2(df: DataFrame, label: str, features: Sequence[str], fold: Column) -> list[tuple[tuple[str, ...], float | None]]:
+    """Cross-validated R² of the least-squares fit for every non-empty subset of the features.
+
+    One aggregate takes the moments of each fold.  Moments add up, so the fits
+    on the other folds and the squared errors on this one all follow from them
+    and the data are read once, however many subsets there are.  R² is around
+    the mean of all rows, and None when the label is constant.
+    """
+    columns = [*features, label]
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    rows = df.groupBy(fold.alias("fold")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.covar_pop(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()
+    if not rows:
+        raise ValueError("cross-validation needs at least one row; the input is empty")
+    n = np.array([row["n"] for row in rows], float)
+    means = np.array([[row[f"m{i}"] for i in range(len(columns))] for row in rows])
+    means -= n @ means / n.sum()
+    # Sums of products of (1, features, label), the latter around their means over all rows.
+    sums = np.empty((len(rows), len(columns) + 1, len(columns) + 1))
+    for row, count, mean, out in zip(rows, n, means, sums):
+        one = np.array([1.0, *mean])
+        out[:] = count * np.outer(one, one)
+        for i, j in pairs:
+            out[i + 1, j + 1] += count * row[f"c{i}_{j}"]
+            out[j + 1, i + 1] = out[i + 1, j + 1]
+    total = sums.sum(0)
+    found = []
+    for size in range(1, len(features) + 1):
+        for subset in combinations(range(len(features)), size):
+            x, error = [0, *(i + 1 for i in subset)], 0.0
+            for own in sums:
+                rest = total - own
+                scale = np.sqrt(np.diag(rest)[x])
+                scale[scale == 0] = 1.0
+                fit = np.linalg.lstsq(rest[np.ix_(x, x)] / np.outer(scale, scale), rest[x, -1] / scale, rcond=None)[0] / scale
+                error += own[-1, -1] - 2 * fit @ own[x, -1] + fit @ own[np.ix_(x, x)] @ fit
+            found.append((tuple(features[i] for i in subset), float(1 - error / total[-1, -1]) if total[-1, -1] > 0 else None))
+    return found
+
+
 def coefficient_table(spark: SparkSession, coefficients: Coefficients) -> DataFrame:
     """The coefficient list as a (term, coefficient) DataFrame."""
     return spark.createDataFrame(coefficients, COEFFICIENT_SCHEMA)

@@ -14,9 +14,9 @@ def is_header(line: F.Column, layout: LineLayout) -> F.Column:
     return text.header_token(line) == F.lit(layout.header)
 
 
-def drop_header(current: DataFrame, layout: LineLayout) -> DataFrame:
+def drop_header(current: DataFrame, layout: LineLayout, extra: tuple[str, ...] = ()) -> DataFrame:
     """Current lines that are not header copies; empty and junk lines are kept."""
-    return current.where(~is_header(F.col("line"), layout)).select("file_name", "line_no", "line")
+    return current.where(~is_header(F.col("line"), layout)).select("file_name", "line_no", "line", *extra)
 
 
 def split_fields(data_lines: DataFrame, layout: LineLayout) -> DataFrame:

@@ -11,18 +11,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfit.functions.text import drop_trailing_cr
 from landfit.operators import binning, cleaning, features, linear, profile
-from landfit.operators.lines import csv_records
+from landfit.operators.lines import csv_records, drop_header
 from landfit.operators.model_terms import MPG_MODEL, published_coefficients
 from landfit.plans import pipeline
 from landfit.sources import csv_files
 from landfit.sources.landing import read_model_terms
 from landfit.sources.layouts import CARS
-from landfit.sources.versions import write_version
+from landfit.sources.text_files import read_text_lines
+from landfit.sources.versions import next_version, version_path, write_version
 from landfit.sources.workspace import job_dir
 
 TRAIN_SHARE = 0.6
 SCATTER_FEATURES = ("acceleration", "displacement", "weight", "cylinders", "horsepower")
+SEARCHED_FEATURES = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "modelyear")
 
 
 def mpg_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +111,14 @@ def assemble_features_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
                              features.CAR_LABEL, features.CAR_FEATURES)
 
 
+def split_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean cars with their set, 60% train and 40% test, as written."""
+    return pipeline.split_rows(spark, tables_dir, CARS, "train_test_split_cars", TRAIN_SHARE)
+
+
 def train_test_split_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write and return the repeatable 60/40 assignment of the clean cars."""
-    assignment = features.assign_split(clean_cars(spark, tables_dir), TRAIN_SHARE)
-    return write_version(assignment, job_dir(spark, tables_dir, "train_test_split_cars"))
+    """The written, repeatable 60/40 assignment of the clean cars."""
+    return split_cars(spark, tables_dir).select("file_name", "line_no", "split")
 
 
 def split_counts_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,21 +172,61 @@ def linreg_fit_r2_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(row["n"], row["r2"])], "n bigint, r2 double")
 
 
+def holdout_predictions_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the test cars with the prediction of a model fitted on the training cars."""
+    cars = split_cars(spark, tables_dir)
+    coefficients = linear.fit_least_squares(cars.where("split = 'train'"), features.CAR_LABEL, features.CAR_FEATURES)
+    predictions = cars.where("split = 'test'").select(
+        "file_name", "line_no", F.col(features.CAR_LABEL).alias("label"),
+        F.array(*features.CAR_FEATURES).alias("features"), linear.linear_predictor(coefficients).alias("prediction"))
+    return write_version(predictions, job_dir(spark, tables_dir, "holdout_predictions_mpg"))
+
+
 def regression_r2_test_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the written training cars, R² on the written test cars."""
-    assignment = train_test_split_cars(spark, tables_dir)
-    cars = (clean_cars(spark, tables_dir).join(assignment, ["file_name", "line_no"])
-            .select("split", "mpg", *features.CAR_FEATURES)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        coefficients = linear.fit_least_squares(cars.where(F.col("split") == "train"),
-                                                features.CAR_LABEL, features.CAR_FEATURES)
-        test = cars.where(F.col("split") == "test").select(
-            "mpg", linear.linear_predictor(coefficients).alias("prediction"))
-        row = linear.r2(test, "mpg", "prediction").first()
-    finally:
-        cars.unpersist()
-    return spark.createDataFrame([(row["n"], row["r2"])], "n_test bigint, r2 double")
+    return linear.r2(holdout_predictions_mpg(spark, tables_dir), "label", "prediction").withColumnRenamed("n", "n_test")
+
+
+def mpg_feature_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated R² of the least-squares fit for every subset of six car features, in five folds."""
+    fold = F.floor(5 * features.split_unit(features.DEFAULT_SEED, ("file_name", "line_no")))
+    found = linear.cross_validated_r2(clean_cars(spark, tables_dir), features.CAR_LABEL, SEARCHED_FEATURES, fold)
+    return spark.createDataFrame([(",".join(names), len(names), value) for names, value in found],
+                                 "features string, n_features int, cv_r2 double")
+
+
+def mpg_text_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the current survey lines as text files, then fit and test a model from those files alone.
+
+    Each exported file holds the lines of one ``file_name`` in order.  Lines of
+    equal text are in the same set.  Rejected lines, coefficients and metrics
+    are written below the job folder; the metrics row is returned.
+    """
+    root = job_dir(spark, tables_dir, "mpg_text_files_job")
+    export = version_path(f"{root}/export", next_version(spark, f"{root}/export"))
+    lines = pipeline.current(spark, tables_dir, CARS).select(
+        F.coalesce("file_name", F.lit("")).alias("file"), "line_no", "line")
+    lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line").write.partitionBy("file").option(
+        "lineSep", "\n").text(export)
+
+    lines = read_text_lines(spark, export)
+    read = lines.agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines")).first()
+    parsed = cleaning.parse(drop_header(lines, CARS), CARS)
+    parsed = parsed.withColumn("text", drop_trailing_cr("line")).withColumn(
+        "split", features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, ("text",)))
+    bad = write_version(cleaning.bad_rows(parsed), f"{root}/bad_lines")
+    cars = write_version(parsed.where("reason is null").select("split", *cleaning.CARS_NUMERIC), f"{root}/clean_cars")
+    coefficients = linear.fit_least_squares(cars.where("split = 'train'"), features.CAR_LABEL, features.CAR_FEATURES)
+    write_version(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
+    test = linear.r2(cars.where("split = 'test'").select("mpg", linear.linear_predictor(coefficients).alias("prediction")),
+                     "mpg", "prediction").first()
+    n_clean = cars.count()
+    metrics = spark.createDataFrame(
+        [(read["files"], read["lines"], n_clean, bad.count(), n_clean - test["n"], test["n"],
+          *(value for _, value in coefficients), test["r2"])],
+        "n_files bigint, n_lines bigint, n_clean bigint, n_bad bigint, n_train bigint, n_test bigint, intercept double, "
+        "acceleration double, displacement double, weight double, r2 double")
+    return write_version(metrics, f"{root}/metrics")
 
 
 def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:

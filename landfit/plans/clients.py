@@ -7,11 +7,13 @@ scoring), and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfit.operators import binning, cleaning, features, linear, logistic, profile, roc
+from landfit.operators import binning, cleaning, features, gains, linear, logistic, profile, roc
 from landfit.operators.lines import csv_records
 from landfit.operators.model_terms import OUTCOME_MODEL, published_coefficients
 from landfit.plans import pipeline
@@ -101,10 +103,14 @@ def assemble_features_clients(spark: SparkSession, tables_dir: str) -> DataFrame
                              features.CLIENT_LABEL, features.CLIENT_FEATURES)
 
 
+def split_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean clients with their set, 70% train and 30% test, as written."""
+    return pipeline.split_rows(spark, tables_dir, CLIENTS, "train_test_split_clients", TRAIN_SHARE)
+
+
 def train_test_split_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write and return the repeatable 70/30 assignment of the clean clients."""
-    assignment = features.assign_split(clean_clients(spark, tables_dir), TRAIN_SHARE)
-    return write_version(assignment, job_dir(spark, tables_dir, "train_test_split_clients"))
+    """The written, repeatable 70/30 assignment of the clean clients."""
+    return split_clients(spark, tables_dir).select("file_name", "line_no", "split")
 
 
 def split_counts_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,14 +135,36 @@ def preview_predictions_clients(spark: SparkSession, tables_dir: str) -> DataFra
     return pipeline.key_order(logreg_predict_clients(spark, tables_dir)).limit(20)
 
 
+def _curve(scored: DataFrame, curve: Callable[..., DataFrame]) -> DataFrame:
+    """A ROC curve over margins rounded to 9 decimals, with probabilities as thresholds.
+
+    The rounding lets margins tie that differ only by floating-point error.
+    """
+    points = curve(scored.select("outcome", F.round("margin", 9).alias("score")), "score", "outcome")
+    return points.withColumn("threshold", 1 / (1 + F.exp(-F.col("threshold"))))
+
+
 def roc_curve_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC curve of the published model: origin plus one point per score."""
-    return roc.roc_curve(logreg_predict_clients(spark, tables_dir), "probability", "outcome")
+    return _curve(logreg_predict_clients(spark, tables_dir), roc.roc_curve)
 
 
 def roc_curve_thinned_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most about 400 exact ROC points, rates rising by at most 0.01 between them."""
-    return roc.thinned_roc_curve(logreg_predict_clients(spark, tables_dir), "probability", "outcome")
+    return _curve(logreg_predict_clients(spark, tables_dir), roc.thinned_roc_curve)
+
+
+def roc_curve_train_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC curve of a model fitted on the training clients, over those same clients."""
+    train = split_clients(spark, tables_dir).where("split = 'train'")
+    return _curve(train.select("outcome", linear.linear_predictor(_fit(train)).alias("margin")), roc.roc_curve)
+
+
+def outcome_gains_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response, lift and captured positives per tenth of the clients, likeliest first."""
+    scored = logreg_predict_clients(spark, tables_dir)
+    order = [F.round("margin", 9).desc(), F.col("file_name").asc(), F.col("line_no").asc()]
+    return gains.gains(scored, order, "probability", "outcome")
 
 
 def auc_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,17 +206,16 @@ def auc_train_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auc_test_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the written training clients, AUC of margins on the written test clients."""
-    assignment = train_test_split_clients(spark, tables_dir)
-    clients = (clean_clients(spark, tables_dir).join(assignment, ["file_name", "line_no"])
-               .select("split", "outcome", *features.CLIENT_FEATURES)
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        coefficients = _fit(clients.where(F.col("split") == "train"))
-        test = clients.where(F.col("split") == "test").select(
-            "outcome", linear.linear_predictor(coefficients).alias("margin"))
-        return roc.auc(test, "margin", "outcome")
-    finally:
-        clients.unpersist()
+    clients = split_clients(spark, tables_dir)
+    coefficients = _fit(clients.where("split = 'train'"))
+    test = clients.where("split = 'test'").select("outcome", linear.linear_predictor(coefficients).alias("margin"))
+    return roc.auc(test, "margin", "outcome")
+
+
+def bank_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected contact lines per file and reason, to watch the exporters' quality."""
+    bad = cleaning.bad_rows(pipeline.parsed(spark, tables_dir, CLIENTS))
+    return bad.groupBy("file_name", "reason").agg(F.count("*").alias("n"))
 
 
 def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:

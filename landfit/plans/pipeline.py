@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfit.operators import cleaning
+from landfit.operators import cleaning, features
 from landfit.operators.current import current_lines
 from landfit.operators.lines import drop_header, split_fields
 from landfit.sources.keyed_table import KeyedTable
 from landfit.sources.landing import read_landing
 from landfit.sources.layouts import LineLayout
-from landfit.sources.versions import write_version
+from landfit.sources.versions import latest_version, read_latest, write_version
 from landfit.sources.workspace import job_dir
 
 CURRENT_LINES_SCHEMA = T.StructType([
@@ -80,6 +80,22 @@ def quarantine(spark: SparkSession, tables_dir: str, layout: LineLayout, job: st
     return write_version(bad, job_dir(spark, tables_dir, job))
 
 
+def split_rows(spark: SparkSession, tables_dir: str, layout: LineLayout, job: str, train_share: float) -> DataFrame:
+    """The clean table with each row's set in ``split``, written once per state of the landing table.
+
+    Every job that fits on one set and tests on the other reads this table, so
+    all of them see the same split and only the first derives the clean rows.
+    """
+    file = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    files = landing(spark, tables_dir, layout).select(*file).distinct()
+    state = files.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(*))").alias("hash")).first()
+    path = f"{job_dir(spark, tables_dir, job)}/files-{state['n']}-{(state['hash'] or 0) % 2**64:016x}"
+    if latest_version(spark, path) is None:
+        split = features.split_label(train_share, features.DEFAULT_SEED, features.LINE_SPLIT_KEY)
+        write_version(clean(spark, tables_dir, layout).withColumn("split", split), path)
+    return read_latest(spark, path)
+
+
 def key_order(df: DataFrame) -> DataFrame:
     """Rows in (file_name by UTF-8 bytes, line_no) order."""
     return df.orderBy(F.col("file_name").asc(), F.col("line_no").asc())

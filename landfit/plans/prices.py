@@ -6,15 +6,20 @@ Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landfit.operators import binning, profile
+from landfit.operators import binning, cleaning, features, linear, profile
 from landfit.operators.lines import csv_records
 from landfit.plans import pipeline
 from landfit.sources.layouts import PRICES
+from landfit.sources.versions import write_version
+from landfit.sources.workspace import job_dir
 
 PRICE_NUMERIC = ("hp", "rpm", "mpg_city", "mpg_hwy", "price")
 SCATTER_FEATURES = ("hp", "rpm", "mpg_city", "mpg_hwy")
+TRAIN_SHARE = 0.6
 
 
 def price_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +60,38 @@ def describe_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scatter_grid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joint counts of price against hp, rpm and city and highway mileage."""
     return binning.joint_grid(clean_prices(spark, tables_dir), SCATTER_FEATURES, "price")
+
+
+def price_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the price on power, engine speed and mileage, and test it on held-out cars.
+
+    Cars without a price are in neither set, and an unknown ``hp`` counts as the
+    usual stand-in.  Writes, below the job folder: ``clean_prices``,
+    ``bad_lines``, ``split``, ``predictions`` on the test cars, ``coefficients``
+    and ``metrics``.  Returns the metrics row.
+    """
+    root = job_dir(spark, tables_dir, "price_regression_job")
+    parsed = pipeline.parsed(spark, tables_dir, PRICES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = write_version(cleaning.clean_rows(parsed, PRICES), f"{root}/clean_prices")
+        bad = write_version(cleaning.bad_rows(parsed), f"{root}/bad_lines")
+    finally:
+        parsed.unpersist()
+    priced = clean.where("price is not null")
+    split = features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, ("file_name", "line_no"))
+    write_version(priced.select("file_name", "line_no", split.alias("split")), f"{root}/split")
+    priced = priced.select("file_name", "line_no", split.alias("split"), F.col("price").cast("double").alias("price"),
+                           F.coalesce("hp", F.lit(cleaning.HORSEPOWER_FILL)).cast("double").alias("hp"),
+                           *[F.col(c).cast("double").alias(c) for c in SCATTER_FEATURES if c != "hp"])
+    coefficients = linear.fit_least_squares(priced.where("split = 'train'"), "price", SCATTER_FEATURES)
+    write_version(linear.coefficient_table(spark, coefficients), f"{root}/coefficients")
+    predictions = write_version(
+        priced.where("split = 'test'").select("file_name", "line_no", "price", linear.linear_predictor(coefficients).alias("prediction")),
+        f"{root}/predictions")
+    test = linear.r2(predictions, "price", "prediction").first()
+    metrics = spark.createDataFrame(
+        [(clean.count(), bad.count(), priced.where("split = 'train'").count(), test["n"],
+          *(value for _, value in coefficients), test["r2"])],
+        "n_clean bigint, n_bad bigint, n_train bigint, n_test bigint, intercept double, hp double, rpm double, "
+        "mpg_city double, mpg_hwy double, r2 double")
+    return write_version(metrics, f"{root}/metrics")

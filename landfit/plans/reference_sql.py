@@ -324,14 +324,14 @@ FROM (SELECT *, 1.0 / (1.0 + exp(-margin)) AS probability
 PREVIEW_PREDICTIONS_CLIENTS = f"SELECT * FROM ({LOGREG_PREDICT_CLIENTS}) ORDER BY file_name, line_no LIMIT 20"
 
 ROC_CURVE_CLIENTS = f"""WITH s AS (
-  SELECT probability AS score, sum(CASE WHEN outcome = 1.0 THEN 1 ELSE 0 END) AS pos,
+  SELECT round(margin, 9) AS score, sum(CASE WHEN outcome = 1.0 THEN 1 ELSE 0 END) AS pos,
          sum(CASE WHEN outcome = 1.0 THEN 0 ELSE 1 END) AS neg
-  FROM ({LOGREG_PREDICT_CLIENTS}) GROUP BY probability),
+  FROM ({LOGREG_PREDICT_CLIENTS}) GROUP BY ALL),
 t AS (SELECT sum(pos) AS p, sum(neg) AS n FROM s),
 c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS cp, sum(neg) OVER (ORDER BY score DESC) AS cn FROM s)
 SELECT NULL::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr FROM t WHERE p > 0 AND n > 0
 UNION ALL
-SELECT score AS threshold, cn / n AS fpr, cp / p AS tpr FROM c, t WHERE p > 0 AND n > 0"""
+SELECT 1 / (1 + exp(-score)) AS threshold, cn / n AS fpr, cp / p AS tpr FROM c, t WHERE p > 0 AND n > 0"""
 
 AUC_CLIENTS = f"""WITH s AS (
   SELECT margin AS score, sum(CASE WHEN outcome = 1.0 THEN 1 ELSE 0 END) AS pos,
@@ -403,3 +403,25 @@ LANDING_FILE_AUDIT = " UNION ALL ".join([
     _audit("mpg_lines", "mpg", _CAR_REASON),
     _audit("price_lines", "make", _PRICE_REASON),
 ])
+
+BANK_QUARANTINE_SUMMARY = f"SELECT file_name, reason, count(*) AS n FROM ({BAD_LINES_CLIENTS}) GROUP BY ALL"
+
+OUTCOME_GAINS_CLIENTS = f"""WITH r AS (
+  SELECT *, (10 * (row_number() OVER (ORDER BY round(margin, 9) DESC, file_name, line_no) - 1) // count(*) OVER () + 1)::INT AS group_no
+  FROM ({LOGREG_PREDICT_CLIENTS})),
+g AS (SELECT group_no, count(*) AS n, count(*) FILTER (outcome = 1.0) AS positives, avg(probability) AS mean_probability
+      FROM r GROUP BY group_no)
+SELECT *, positives / n AS response_rate,
+  (positives / n) / nullif(sum(positives) OVER () / sum(n) OVER (), 0) AS lift,
+  sum(positives) OVER (ORDER BY group_no) / nullif(sum(positives) OVER (), 0) AS captured
+FROM g"""
+
+MODEL_PERFORMANCE_BY_MONTH = f"""WITH s AS (
+  SELECT 'mpg_linear_v1' AS model_name, landed_at, mpg AS label, prediction AS score
+  FROM ({LINREG_PREDICT_MPG}) JOIN ({MPG_CURRENT_LINES}) USING (file_name, line_no)
+  UNION ALL
+  SELECT 'outcome_logistic_v1', landed_at, outcome, probability
+  FROM ({LOGREG_PREDICT_CLIENTS}) JOIN ({BANK_CURRENT_LINES}) USING (file_name, line_no))
+SELECT model_name, date_trunc('month', landed_at AT TIME ZONE 'UTC')::DATE AS month, count(*) AS n,
+  avg(label) AS mean_label, avg(score) AS mean_score, sqrt(avg((label - score) ** 2)) AS rmse
+FROM s GROUP BY ALL"""

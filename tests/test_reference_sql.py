@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landfit.plans import cars, clients, landing, prices
+from landfit.plans import cars, clients, landing, prices, published
 from landfit.plans import reference_sql as sql
 
 from table_checks import assert_same_rows, data_dir, duck
@@ -43,6 +43,10 @@ CASES = {
     "class_distribution_clients": (clients.class_distribution_clients, sql.CLASS_DISTRIBUTION_CLIENTS),
     "assemble_features_cars": (cars.assemble_features_cars, sql.ASSEMBLE_FEATURES_CARS),
     "assemble_features_clients": (clients.assemble_features_clients, sql.ASSEMBLE_FEATURES_CLIENTS),
+    "roc_curve_clients": (clients.roc_curve_clients, sql.ROC_CURVE_CLIENTS),
+    "bank_quarantine_summary": (clients.bank_quarantine_summary, sql.BANK_QUARANTINE_SUMMARY),
+    "outcome_gains_clients": (clients.outcome_gains_clients, sql.OUTCOME_GAINS_CLIENTS),
+    "model_performance_by_month": (published.model_performance_by_month, sql.MODEL_PERFORMANCE_BY_MONTH),
     "train_test_split_cars": (cars.train_test_split_cars, sql.TRAIN_TEST_SPLIT_CARS),
     "train_test_split_clients": (clients.train_test_split_clients, sql.TRAIN_TEST_SPLIT_CLIENTS),
     "split_counts_cars": (cars.split_counts_cars, sql.SPLIT_COUNTS_CARS),
@@ -70,17 +74,3 @@ def test_job_matches_reference_sql(spark, name, folder):
     rows = got.collect()
     assert got.columns, name
     assert_same_rows(rows, expected, rel=1e-9)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_roc_curve_matches_reference_sql(spark, folder):
-    """Same curve as the SQL; thresholds are probabilities, whose last bit can
-    differ between the two engines' exp(), so a few ties may split or merge.
-    Nearly every SQL point must lie on the Spark curve and the counts must agree closely."""
-    tables = data_dir(folder)
-    got = [(r.fpr, r.tpr) for r in clients.roc_curve_clients(spark, tables).collect()]
-    expected = [(r[1], r[2]) for r in duck(tables).execute(sql.ROC_CURVE_CLIENTS).fetchall()]
-    assert abs(len(got) - len(expected)) <= max(2, len(expected) // 1000)
-    points = {(round(f, 12), round(t, 12)) for f, t in got}
-    missing = [p for p in expected if (round(p[0], 12), round(p[1], 12)) not in points]
-    assert len(missing) <= max(2, len(expected) // 1000), missing[:5]

@@ -1,15 +1,16 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by blocks of vectors that share random projections.
 
-A pass hashes every vector to the signs of random projections and orders the
-vectors by these bits, so similar ones tend to stand close.  Each is compared
-with a bounded window of its neighbours; verified pairs are joined up over all
-passes.  Within the groups that result, all pairs are then counted in blocks.
+A pass hashes every vector to the signs of random projections.  All vectors of a
+label whose leading signs agree are compared with each other, however many they
+are: large groups are cut into blocks, and every pair of blocks is a piece of
+work of its own.  Verified pairs are joined up over all passes.  Within the
+groups that result, all pairs are then counted in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from collections.abc import Callable, Iterator
+from math import acos, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +20,22 @@ from pyspark.sql import functions as F
 from landfit.llm.components import connected_components
 from landfit.llm.shared import Scratch
 
-#: Neighbours on either side that a vector is compared with in a pass.
-WINDOW = 32
-#: Sign bits by which a pass orders; 63 of them are a positive long.
+#: Sign bits of a pass; 63 of them are a positive long.
 BITS = 63
 #: Chance that no pass brings a pair at the threshold together.
 MISS = 1e-4
-#: Vectors of a block when pairs are counted.
-COUNTED = 1024
+#: Vectors of a block.
+BLOCK = 4096
+#: Comparisons that take as long as to hash and move a vector in a pass.
+MOVED = 1000
+#: Vectors of a label, about, from which the number of leading bits is chosen.
+SAMPLE = 4096
 
 
-def passes_for(vectors: int, threshold: float) -> int:
-    """Passes that keep the chance to miss a pair at the threshold, for so many vectors of one label.
-
-    Vectors stand within the window once they share enough leading bits to
-    leave no more than the window between them.
-    """
-    bits = max(1.0, log2(max(2, vectors / WINDOW)))
-    return max(4, ceil(log(MISS) / log(1 - (1 - acos(threshold) / pi) ** bits)))
+def passes_for(depth: np.ndarray, threshold: float) -> np.ndarray:
+    """Passes that keep the chance to miss a pair at the threshold, if vectors meet that share ``depth`` leading bits."""
+    with np.errstate(divide="ignore"):
+        return np.maximum(1, np.ceil(log(MISS) / np.log1p(-((1 - acos(threshold) / pi) ** depth))))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -58,85 +57,122 @@ def _runs(*columns: pa.Array) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], n])
 
 
+def _signs(rows: np.ndarray, number: int) -> np.ndarray:
+    """Sign bits of pass ``number``, the first one highest."""
+    planes = np.random.default_rng([number, rows.shape[1]]).standard_normal((rows.shape[1], BITS))
+    return (rows @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+
+
+def _depth(threshold: float):
+    """For sampled vectors of a label: the leading bits, and the passes they ask for, that need the least work.
+
+    Vectors that point the same way share many bits.  How many of them do is
+    measured, and decides on the work alone: any depth finds the same links.
+    """
+    def run(sample: pa.Table) -> pa.Table:
+        rows, vectors = _matrix(sample["vector"].combine_chunks()), sample["vectors"][0].as_py()
+        depth, together = np.arange(BITS + 1), np.zeros(BITS + 1)
+        for number in range(8):
+            signs = _signs(rows, number)
+            for k in range(BITS + 1):
+                found = np.unique(signs >> (BITS - k), return_counts=True)[1]
+                together[k] += (found * (found - 1)).sum() / max(1, len(rows) * (len(rows) - 1)) / 8
+        passes = passes_for(depth, threshold)
+        best = int(np.argmin(passes * (MOVED + vectors * together)))
+        return pa.table({"label": sample["label"][:1], "size": sample["size"][:1], "depth": pa.array([best], pa.int32()), "passes": pa.array([int(passes[best])], pa.int32())})
+    return run
+
+
 def _keys(number: int):
-    """Ordering bits of pass ``number``."""
+    """Leading bits of pass ``number``, as many as the row's ``depth`` says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = {}
         for batch in batches:
             size, keys = batch.column("size").to_numpy(), np.zeros(len(batch), np.int64)
             for length in np.unique(size).tolist():
-                if length not in planes:
-                    planes[length] = np.random.default_rng([number, length]).standard_normal((length, BITS))
                 own = np.flatnonzero(size == length)
-                signs = _matrix(batch.column("vector").take(pa.array(own))) @ planes[length] > 0
-                keys[own] = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-            yield batch.append_column("key", pa.array(keys))
+                keys[own] = _signs(_matrix(batch.column("vector").take(pa.array(own))), number)
+            yield batch.append_column("key", pa.array(keys >> (BITS - batch.column("depth").to_numpy().astype(np.int64))))
     return run
 
 
-def _neighbours(threshold: float):
-    """Links of sorted rows to those within the window, reduced to one per row and batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for whole in batches:
-            for start in range(0, len(whole), 8192):
-                batch = whole.slice(start, 8192)
-                if held is not None:
-                    batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-                held = batch.slice(max(0, len(batch) - WINDOW))
-                ids = batch.column("id").to_numpy()
-                a, b = [], []
-                for low, high in _runs(batch.column("label"), batch.column("size")):
-                    if high - low > 1:
-                        rows = _matrix(batch.column("vector").slice(low, high - low))
-                        for apart in range(1, min(WINDOW, high - low - 1) + 1):
-                            near = np.flatnonzero(np.einsum("ij,ij->i", rows[:-apart], rows[apart:]) >= threshold) + low
-                            a.append(near)
-                            b.append(near + apart)
-                if a:
-                    a, b = np.concatenate(a), np.concatenate(b)
-                    group = np.arange(len(batch))
-                    while True:  # the smallest row that links lead to stands for all of them
-                        low = np.minimum(group[a], group[b])
-                        new = group.copy()
-                        np.minimum.at(new, a, low)
-                        np.minimum.at(new, b, low)
-                        new = new[new]
-                        if (new == group).all():
-                            break
-                        group = new
-                    linked = np.flatnonzero(group != np.arange(len(batch)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[group[linked]]), pa.array(ids[linked])], ["a", "b"])
-    return run
+def _in_blocks(rows: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+    """``rows`` once for each pair of blocks ``i``, ``j`` of their group that their ``own`` block is in, sorted by these.
 
+    ``members`` has the columns of ``group`` for every row.
+    """
+    blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    rows = rows.join(F.broadcast(blocks), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks")
+    return rows.repartition(*group, "i", "j").sortWithinPartitions(*group, "i", "j")
 
-def _count(threshold: float):
-    """For rows sorted by component and pair of blocks: how many vectors of the other block each one links with."""
-    def count(group: pa.Table) -> pa.RecordBatch:
-        ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        rows = _matrix(group["vector"].combine_chunks())
-        left, right = group["own"].to_numpy() == group["i"].to_numpy(), group["own"].to_numpy() == group["j"].to_numpy()
-        near = rows[left] @ rows[right].T >= threshold
-        near &= ids[left][:, None] != ids[right]
-        own, found = ids[left], near @ copies[right]
-        if group["i"][0] != group["j"][0]:
-            own, found = np.concatenate([own, ids[right]]), np.concatenate([found, copies[left] @ near])
-        return pa.RecordBatch.from_arrays([pa.array(own), pa.array(found.astype(np.int64))], ["id", "links"])
 
+def _each(group: list[str], work: Callable[[pa.Table], pa.RecordBatch]):
+    """Apply ``work`` to the rows of each pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-            runs = list(_runs(*(held[k].combine_chunks() for k in ("component", "i", "j"))))
+            runs = list(_runs(*(held[k].combine_chunks() for k in (*group, "i", "j"))))
             for start, end in runs[:-1]:
-                yield count(held.slice(start, end - start))
+                yield work(held.slice(start, end - start))
             held = held.slice(runs[-1][0]) if runs else None
         if held is not None and len(held):
-            yield count(held)
+            yield work(held)
     return run
 
 
+def _near(group: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of the first block, a few at a time, those of the second, and which of them link."""
+    ids, own, rows = group["id"].to_numpy(), group["own"].to_numpy(), _matrix(group["vector"].combine_chunks())
+    left, right = np.flatnonzero(own == group["i"][0].as_py()), np.flatnonzero(own == group["j"][0].as_py())
+    others = rows[right].T
+    for start in range(0, len(left), 256):
+        part = left[start:start + 256]
+        near = rows[part] @ others >= threshold
+        yield part, right, near & (ids[part][:, None] != ids[right])
+
+
+def _joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the smallest row that each row is joined with, after links between rows ``a`` and ``b``."""
+    while True:
+        a, b = group[a], group[b]
+        apart = a != b
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        group = group.copy()
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group = group[group]
+
+
+def _link(threshold: float):
+    """Links of two blocks, reduced to one per row."""
+    def link(rows: pa.Table) -> pa.RecordBatch:
+        ids, group = rows["id"].to_numpy(), np.arange(len(rows))
+        for left, right, near in _near(rows, threshold):
+            a, b = np.nonzero(near)
+            group = _joined(group, left[a], right[b])
+        linked = np.flatnonzero(group != np.arange(len(rows)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[group[linked]]), pa.array(ids[linked])], ["a", "b"])
+    return link
+
+
+def _count(threshold: float):
+    """How many vectors of the other block each one links with."""
+    def count(rows: pa.Table) -> pa.RecordBatch:
+        ids, copies, found = rows["id"].to_numpy(), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        for left, right, near in _near(rows, threshold):
+            found[left] += near @ copies[right]
+            if rows["i"][0] != rows["j"][0]:
+                found[right] += copies[left] @ near
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], ["id", "links"])
+    return count
+
+
 def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            label_column: str = "label", threshold: float = 0.93, scratch: Scratch | None = None) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
@@ -147,10 +183,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     null or non-finite components, or have no label link with nothing; so do
     vectors of different lengths.  Rows that repeat an id count as copies.
 
-    Equal vectors are compared once.  The number of passes follows from the
-    size of the largest label, so that the chance to miss a pair stays the same.
-    A pass compares nothing across the edges of its partitions; each pass has
-    other edges.
+    Equal vectors are compared once.  Small labels, and those whose vectors point
+    too much the same way to be told apart by projections, are compared pair by
+    pair.  In others, each pair at the threshold is missed with a chance of
+    ``MISS`` at most, wherever the other vectors point.
     """
     scratch = scratch or Scratch(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.col(label_column).alias("label"))
@@ -162,30 +198,27 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     repeated = copies.where("copies > 1").select("label", "vector", F.col("id").alias("first"))
     classes = scratch.save(valid.join(repeated, ["label", "vector"], "left").select("id", F.coalesce("first", "id").alias("class")))
 
-    largest = copies.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    links = None
-    for number in range(passes_for(largest, threshold) if largest else 0):
+    sizes = copies.groupBy("label", "size").agg(F.count("*").alias("vectors")).where("vectors > 1")
+    sample = copies.join(sizes, ["label", "size"]).where(F.pmod(F.xxhash64("id"), F.ceil(F.col("vectors") / SAMPLE)) == 0)
+    depths = sample.select("label", "size", "vector", "vectors").groupBy("label", "size").applyInArrow(_depth(threshold), "label long, size int, depth int, passes int")
+    depths = sizes.join(depths, ["label", "size"], "left").select("label", "size", F.coalesce("depth", F.lit(0)).alias("depth"), F.coalesce("passes", F.lit(1)).alias("passes"))
+    depths = scratch.save(depths)
+
+    vector, bucket, links = dict(copies.dtypes)["vector"], ["label", "size", "key"], None
+    for number in range(depths.agg(F.max("passes")).first()[0] or 0):
         start = scratch.mark()
-        keyed = copies.drop("copies").mapInArrow(_keys(number), "label long, vector array<float>, id long, size int, key long"
-                                                 if dict(copies.dtypes)["vector"] == "array<float>" else
-                                                 "label long, vector array<double>, id long, size int, key long")
-        order = ["label", "size", "key", "id"]
-        found = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(threshold), "a long, b long")
+        keyed = copies.join(depths.where(F.col("passes") > number), ["label", "size"]).select("label", "vector", "id", "size", "depth")
+        keyed = keyed.mapInArrow(_keys(number), f"label long, vector {vector}, id long, size int, depth int, key long")
+        found = _in_blocks(keyed, keyed, bucket).mapInArrow(_each(bucket, _link(threshold)), "a long, b long")
         links = scratch.save((found if links is None else links.unionByName(found)).distinct())
-        scratch.drop(start - 1 if number else start, start)
+        if number:
+            scratch.drop(start - 1, start)
     if links is None:
         component = classes.select("id", F.col("id").alias("component")).limit(0)
     else:
         component = scratch.save(connected_components(links, scratch))
 
-    # Every pair of blocks of a component is counted in a task of its own.
-    member = component.join(copies, "id")
-    blocks = component.groupBy("component").agg(F.ceil(F.count("*") / COUNTED).cast("int").alias("blocks"))
-    member = member.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    member = member.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "vector", "copies")
-    group = ["component", "i", "j"]
-    counts = member.repartition(*group).sortWithinPartitions(*group).mapInArrow(_count(threshold), "id long, links long")
+    counts = _in_blocks(component.join(copies, "id"), component, ["component"]).mapInArrow(_each(["component"], _count(threshold)), "id long, links long")
     counts = counts.groupBy("id").agg(F.sum("links").alias("links"))
 
     found = copies.select("id", "copies").join(component, "id", "left").join(counts, "id", "left")

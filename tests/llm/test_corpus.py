@@ -166,6 +166,24 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k in range(301, 307))
 
 
+@pytest.mark.parametrize("count, alike, moved", [(9000, 0.85, vectors.MOVED), (1000, 0.0, 30)])
+def test_near_duplicate_vectors_of_large_labels(spark, monkeypatch, count, alike, moved):
+    """A dense label, whose vectors all have much the same direction, and an even one that is searched in several passes."""
+    monkeypatch.setattr(vectors, "MOVED", moved)
+    draw = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre = unit(draw.standard_normal(64))
+    rows = unit(alike ** 0.5 * centre + (1 - alike) ** 0.5 * unit(draw.standard_normal((count, 64))))
+    aside = draw.standard_normal((200, 64))
+    aside = unit(aside - (aside * rows[:200]).sum(1, keepdims=True) * rows[:200])
+    rows = np.concatenate([rows, 0.94 * rows[:200] + (1 - 0.94 ** 2) ** 0.5 * aside])
+    near = rows @ rows.T >= 0.93
+    np.fill_diagonal(near, False)
+    data = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(data).collect()}
+    assert near.sum() >= 400 and [got[k] for k in range(len(rows))] == near.sum(1).tolist()
+
+
 def test_fingerprints_see_order_and_repeats(spark):
     words = [f"w{k}" for k in range(200)]
     texts = [" ".join(words), " ".join(words), " ".join(words[100:] + words[:100]), " ".join(words[::-1]), "w1 " * 50, "w1 " * 51, None, "", "x"]

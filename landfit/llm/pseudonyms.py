@@ -165,6 +165,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 _EMAIL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _DIGIT = re.compile(r"[0-9]")
 _NUMBERS = {kind: re.compile(rf"(?<![\w.+-])(?:{form})(?![\w-]|\.\d)") for kind, (form, _) in KINDS.items()}
+#: Kinds whose form can run on into the digits or capitals that follow a number.
+_GROUPED = {kind: re.compile(KINDS[kind][0]) for kind in ("iban", "phone", "card")}
 _START = re.compile(r"(?<![\w.+-])(?=[A-Z]{2}\d\d|[+(]?\d)")
 
 
@@ -174,6 +176,18 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return email(value, key) if kind == "email" else KINDS[kind][1](value, key)
 
 
+def _number(kind: str, text: str, at: int, key: bytes) -> tuple[int, str] | None:
+    """End and stand-in of the longest valid number of this kind that starts at ``at`` and ends with a group."""
+    form = _NUMBERS[kind]
+    if (m := form.match(text, at)) and (new := pseudonym(kind, m[0], key)):
+        return m.end(), new
+    if kind in _GROUPED and (m := _GROUPED[kind].match(text, at)):
+        for end in range(m.end() - 1, at, -1):
+            if text[end] in " .-" and form.fullmatch(text, at, end) and (new := pseudonym(kind, text[at:end], key)):
+                return end, new
+    return None
+
+
 def replace_personal(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and kind, start and length of each in the new text."""
     if not text or not _DIGIT.search(text) and "@" not in text:
@@ -190,10 +204,10 @@ def replace_personal(text: str | None, key: bytes) -> tuple[str | None, list[tup
             next_ = next(taken)
         if at < end or next_[0] <= at:
             continue
-        for kind, form in _NUMBERS.items():
-            if (m := form.match(text, at)) and (new := pseudonym(kind, m[0], key)):
-                numbers.append((at, m.end(), kind, new))
-                end = m.end()
+        for kind in KINDS:
+            if number := _number(kind, text, at, key):
+                end, new = number
+                numbers.append((at, end, kind, new))
                 break
     out, spans, last, length = [], [], 0, 0
     for start, stop, kind, new in sorted(found + numbers):

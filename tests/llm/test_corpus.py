@@ -111,6 +111,16 @@ def test_pseudonyms_keep_form_and_links():
     assert pseudonyms.replace_personal(None, key) == (None, []) and pseudonyms.replace_personal("4111111111111112", key)[1] == []
 
 
+@pytest.mark.parametrize("number, after", [
+    ("4111 1111 1111 1111", " 12/25"), ("4111 1111 1111 1111", " 123"), ("4111-1111-1111-1111", "-2025"),
+    ("BE68 5390 0754 7034", " AND"), ("BE68539007547034", " PLEASE PAY"), ("+1 (212) 555-0143", " 2024")])
+def test_pseudonyms_of_numbers_followed_by_more(number, after):
+    """The numbers are well-known examples or made up for this test."""
+    new, spans = pseudonyms.replace_personal(f"No. {number}{after}", b"k" * 32)
+    alone = pseudonyms.replace_personal(number, b"k" * 32)[0]
+    assert alone != number and new == f"No. {alone}{after}" and [span[1:] for span in spans] == [(4, len(number))]
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(k, size, "test", b"key") for k in range(size)) == list(range(size))

@@ -4,7 +4,8 @@ Telephone, card, account and social security numbers, IP addresses, dates and
 e-mail addresses are found by their form and validated.  A keyed Feistel
 network then permutes each kind within its own valid values, so the text keeps
 its form, equal values stay equal in all documents, and without the key nothing
-leads back.
+leads back.  Telephone numbers with codes that aren't assigned and IP addresses
+outside the public ranges are replaced too, by others of their sort.
 """
 
 from __future__ import annotations
@@ -79,10 +80,15 @@ def phone(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
     if not 10 <= len(digits) <= 15:
         return None
-    if text[0] != "+" or digits[0] == "1":  # area and exchange codes start with 2 to 9
+    if text[0] != "+" or digits[0] == "1":
         head, (area, exchange, line) = digits[:-10], (int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:]))
-        if head not in ("", "1") or area < 200 or exchange < 200:
+        if head not in ("", "1"):
             return None
+        assigned = lambda n: n // 10_000_000 >= 200 and n // 10_000 % 1000 >= 200  # area and exchange codes start with 2 to 9
+        if not assigned(number := int(digits[-10:])):
+            while assigned(number := permute(number, 10**10, "phone", key)):
+                pass
+            return _refill(text, f"{head}{number:010d}")
         new = permute(((area - 200) * 800 + exchange - 200) * 10_000 + line, 800 * 800 * 10_000, "phone", key)
         return _refill(text, f"{head}{new // 8_000_000 + 200}{new // 10_000 % 800 + 200}{new % 10_000:04d}")
     head = len(re.match(r"\+(\d{1,3})", text)[1])
@@ -106,13 +112,13 @@ def social(text: str, key: bytes) -> str | None:
 
 def address(text: str, key: bytes) -> str | None:
     parts = list(map(int, text.split(".")))
-    valid = lambda first: 0 < first < 224 and first not in (10, 127)
-    if max(parts) > 255 or not valid(parts[0]):
+    if max(parts) > 255:
         return None
+    public = lambda first: 0 < first < 224 and first not in (10, 127)
     number = int.from_bytes(bytes(parts))
     while True:
         number = permute(number, 2**32, "address", key)
-        if valid(number >> 24):
+        if public(number >> 24) == public(parts[0]):
             return ".".join(map(str, number.to_bytes(4)))
 
 

@@ -121,6 +121,21 @@ def test_pseudonyms_of_numbers_followed_by_more(number, after):
     assert alone != number and new == f"No. {alone}{after}" and [span[1:] for span in spans] == [(4, len(number))]
 
 
+def test_pseudonyms_outside_the_usual_ranges():
+    """The numbers are made up for this test."""
+    key = b"k" * 32
+    for area, exchange in [("017", "555"), ("212", "155"), ("000", "000"), ("212", "555")]:
+        number = f"+1 ({area}) {exchange}-7713"
+        new, spans = pseudonyms.replace_personal(number, key)
+        codes = re.fullmatch(r"\+1 \((\d{3})\) (\d{3})-\d{4}", new).groups()
+        assert new != number and len(spans) == 1 and (min(codes) >= "200") == (min(area, exchange) >= "200")
+    public = lambda ip: int(ip.split(".")[0]) in {*range(1, 224)} - {10, 127}
+    for number in ["253.10.218.129", "224.0.0.9", "10.1.2.3", "127.0.0.1", "0.0.0.0", "8.8.4.4"]:
+        new, spans = pseudonyms.replace_personal(number, key)
+        assert new != number and len(spans) == 1 and max(map(int, new.split("."))) < 256 and public(new) == public(number)
+    assert pseudonyms.replace_personal("300.1.2.3", key)[1] == []
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(k, size, "test", b"key") for k in range(size)) == list(range(size))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from landfit.llm import archives, byte_pairs, minhash, mixing, order_sketch, pseudonyms, quality, token_files, toxicity, vectors
+from landfit.llm import (alignment, archives, byte_pairs, contamination, importance, minhash, mixing, order_sketch, pseudonyms, quality, token_files,
+                         toxicity, vectors)
 from landfit.llm.shared import Scratch
 
 #: Key of the pseudonyms where ``PSEUDONYM_KEY`` sets none.  It is public, so set one of your own for real data.
@@ -119,3 +120,22 @@ def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = token_files.read_shards(shards)
     return found.select(F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.crc32("ids").alias("ids_crc32"))
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", digest=True)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, or a whole shorter item."""
+    found = contamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest", "spans")
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn for wording like that of the benchmark items."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

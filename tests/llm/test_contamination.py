@@ -41,7 +41,7 @@ def test_passages_equal_window_search(spark, monkeypatch, block_words):
     assert {row.doc_id: (row.n_words, row.n_hit, row["items"]) for row in got.collect()} == {k: searched(text) for k, text in enumerate(TEXTS)}
     clean = got.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "kept", "longest", contamination.without_spans("text", "spans").alias("text"))
     clean = {row.doc_id: row for row in clean.collect()}
-    assert clean[0].text is None and clean[4].text == "! and no" and clean[8].text == ", "
+    assert clean[0].text is None and clean[4].text == "! and no" and clean[8].text == "ÉTÉ À la plage, "  # only A-Z have no case
     assert not clean[3].kept and clean[9].kept and clean[9].text == "x " * 500 + " thirteen"
     assert clean[9].longest >= 11
 

@@ -162,7 +162,9 @@ def _write_automata(items: DataFrame, window: int, folder: str, blocks: int) ->
             file.write(pickle.dumps(Automaton(rows, window)))
         return pa.table({"name": [name]})
 
-    items = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    # The first block exists even without items, so that texts are always read.
+    none = items.sparkSession.range(1).select(F.lit(None).cast("string").alias("item"), F.lit("").alias("text"), F.lit(0).cast("long").alias("block"))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("long")).unionByName(none)
     return sorted(x.name for x in items.groupBy("block").applyInArrow(build, "name string").collect())
 
 
@@ -193,29 +195,28 @@ def find_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found: list[tuple[int, list[tuple[int, int]], set[str | None]]] = [(0, [], set())] * len(texts)
+            found: list[tuple[int, int, list[tuple[int, int]], set[str | None]]] = [(0, 0, [], set())] * len(texts)
             for name in names:
                 automaton = _load(folder, name)
                 for k, text in enumerate(texts):
-                    longest, spans, here = automaton.find(words(text))
-                    found[k] = max(found[k][0], longest), found[k][1] + spans, found[k][2] | here
+                    longest, spans, here = automaton.find(split := words(text))
+                    found[k] = len(split), max(found[k][1], longest), found[k][2] + spans, found[k][3] | here
             out = []
-            for (longest, spans, here), text in zip(found, texts):
+            for (n_words, longest, spans, here), text in zip(found, texts):
                 spans = union(spans)
                 at = [x.span() for x in WORD.finditer(text)] if spans else []
-                out.append({"n_hit": sum(end - start for start, end in spans), "longest": longest, "items": sorted(here - {None}),
+                out.append({"n_words": n_words, "n_hit": sum(end - start for start, end in spans), "longest": longest, "items": sorted(here - {None}),
                             "spans": [{"start": at[start][0], "end": at[end - 1][1]} for start, end in spans]})
             columns = pa.array(out, pa.struct(FOUND))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_words"), *columns.flatten()], ["id", "n_words", *(x.name for x in FOUND)])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns.flatten()], ["id", *(x.name for x in FOUND)])
 
-    n_words = F.coalesce(F.regexp_count(text_column, F.lit(WORD.pattern)), F.lit(0)).cast("long")
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), n_words.alias("n_words"))
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = docs.mapInArrow(find, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, n_hit long, longest long, items array<string>, "
                                   "spans array<struct<start: int, end: int>>")
     return found.withColumn("kept", F.col("n_hit") <= F.col("n_words") * max_share).withColumnRenamed("id", id_column)
 
 
-FOUND = [pa.field("n_hit", pa.int64()), pa.field("longest", pa.int64()), pa.field("items", pa.list_(pa.string())),
+FOUND = [pa.field("n_words", pa.int64()), pa.field("n_hit", pa.int64()), pa.field("longest", pa.int64()), pa.field("items", pa.list_(pa.string())),
          pa.field("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
 
 

@@ -152,7 +152,8 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.05, id_column:
     weighed = with_weights(docs, gains(docs, target, text_column, target_column, buckets), id_column, text_column)
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_column).cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((drawn + 0.5) / 4294967296.0)))
-    scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("long", F.col("n_words") >= min_words)
+    # Written first, as dealing out ranges reads its input twice.
+    scored = scratch.save(weighed.withColumn("score", F.col("weight") + noise).withColumn("long", F.col("n_words") >= min_words))
 
     # Ranges of scores are ordered on their own and follow each other; the numbers of rows before them add up.
     order = [F.col("long").desc(), F.col("score").desc(), F.col(id_column).asc_nulls_last()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,9 @@ from tokenizers import Tokenizer
 
 from landfit.llm.shared import Scratch, open_folder
 
+#: What the tokenizer encodes on its own.  Punctuation behind letters is apart if these are of ASCII or Latin-1; others may
+#: end in a mark, which the tokenizer keeps together with it.
+WORD = re.compile(rb"(?=[A-Za-z\xC3])[A-Za-z]*+(?:\xC3[\x80-\x96\x98-\xB6\xB8-\xBF][A-Za-z]*+)*+(?=[.,;:!?](?:\s|\Z))|\S+")
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
@@ -103,6 +107,18 @@ class ShardIndex:
         there &= self.keys.data[row] == keys
         return np.where(there, self.ends[row], -1), np.where(there, self.ends[row + 1], -1)
 
+    def find_all(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every document's ids, found by its key.
+
+        Null keys have no slot, and a repeated key's slot leads to one of its documents; these go by their place in the shard.
+        """
+        start, end = self.find(self.keys.data)
+        placed = np.ma.getmaskarray(self.keys).copy()
+        again = self.keys.data[1:] == self.keys.data[:-1]
+        placed[1:] |= again
+        placed[:-1] |= again
+        return np.where(placed, self.ends[:-1], start), np.where(placed, self.ends[1:], end)
+
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
         np.savez(out, keys=self.keys.data, nulls=np.ma.getmaskarray(self.keys).sum(), ends=self.ends, sizes=self.hash.sizes,
@@ -132,8 +148,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text and the end id, as binary integers; null counts as empty."""
-        # White space beyond ASCII stays in a word and is left to the tokenizer.
-        cut = [text.encode("utf-8", "surrogatepass").split() if text else [] for text in texts]
+        # The tokenizer drops case, but only after it has put letters and marks together.  White space beyond ASCII stays in a word.
+        cut = [WORD.findall(text.lower().encode() if text.isascii() else text.encode("utf-8", "surrogatepass")) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
@@ -143,17 +159,11 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) + end for words in cut]
 
     def _learn(self, words: set[bytes]) -> None:
-        # A word and the full stop or comma behind it are tokens apart, and case is dropped.
-        parts = {word: (core.lower(), word[len(core):]) if _letters(core := word.rstrip(b".,")) else (word, b"") for word in words}
-        new = {part for pair in parts.values() for part in pair} - self.known.keys() - {b""}
-        ids = {b"": b""}
-        letters = [part for part in new if _letters(part)]
+        letters = [word for word in words if _letters(word)]
         for start in range(0, len(letters), 256):
-            ids.update(self._line(letters[start:start + 256]))
-        other = [part for part in new if part not in ids]
-        ids.update(zip(other, map(self._packed, self._ids([part.decode("utf-8", "replace") for part in other]))))
-        for word, (core, tail) in parts.items():
-            self.known[word] = (ids[core] if core in ids else self.known[core]) + (ids[tail] if tail in ids else self.known[tail])
+            self.known.update(self._line(letters[start:start + 256]))
+        other = [word for word in words if word not in self.known]
+        self.known.update(zip(other, map(self._packed, self._ids([word.decode("utf-8", "replace") for word in other]))))
 
     def _line(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encode words as one text, which costs less, and cut the ids behind each token that ends a word.
@@ -246,15 +256,16 @@ def read_shards(shards: DataFrame) -> DataFrame:
                 files, path = open_folder(uri)
                 with files.open_input_stream(f"{path}.index", compression=None) as data:
                     index = ShardIndex.from_bytes(data.read())
+                first, last = index.find_all()
                 with files.open_input_stream(f"{path}.ids", compression=None) as data:
                     for start in range(0, len(index.keys), 1024):
-                        ends = index.ends[start:start + 1025]
-                        ids = np.frombuffer(data.read(int(ends[-1] - ends[0]) * width), f"<u{width}").astype("<u4").tobytes()
-                        cuts = (4 * (ends - ends[0])).tolist()
-                        keys = index.keys[start:start + 1024]
+                        own = slice(start, start + 1024)
+                        at = int(first[own][0])
+                        ids = np.frombuffer(data.read((int(last[own][-1]) - at) * width), f"<u{width}").astype("<u4").tobytes()
+                        cuts = zip((4 * (first[own] - at)).tolist(), (4 * (last[own] - at)).tolist())
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(keys.data, mask=np.ma.getmaskarray(keys)), pa.array(ends[:-1] + before),
-                            pa.array([ids[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["id", "start", "ids"])
+                            pa.array(index.keys[own].data, mask=np.ma.getmaskarray(index.keys[own])), pa.array(first[own] + before),
+                            pa.array([ids[a:b] for a, b in cuts], pa.binary())], ["id", "start", "ids"])
 
     shards = shards.select("file", "width", "start")
     return shards.repartition(max(1, shards.count()), "file").mapInArrow(read, "id long, start long, ids binary")

@@ -241,6 +241,15 @@ def test_token_shards_and_keyed_access(spark):
     assert {r.id: bytes(r.ids) for r in found} == {r.id: bytes(r.ids) for r in rows if r.id in (0, 3)}
 
 
+def test_word_encoder_equals_tokenizer_before_punctuation():
+    """Every letter before a comma and a full stop, and words whose last letter is written as a letter and a mark."""
+    coder = token_files.WordEncoder(token_files.default_tokenizer())
+    letters = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x20000)) if chr(c).isalpha() and not 0x3400 <= c < 0xD7A4]
+    texts = [f"b{x}, {x.upper()}. {x}b., a{x}" for x in letters] + ["CUMHURİYETİ. GAZETESİ, a.. a., .a e\u0301. don't. 12. x, \u0958.", "a.", "A,\tb.\x1cc."]
+    plain = [x.ids for x in Tokenizer.from_file(token_files.default_tokenizer()).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, coder.kind).tolist() for x in coder.encode(texts, 2)] == [x + [2] for x in plain]
+
+
 def test_minimal_hash_is_minimal():
     keys = np.random.default_rng(1).integers(-2**62, 2**62, 5000)
     slots = token_files.MinimalHash.build(keys)(keys)

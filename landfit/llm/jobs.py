@@ -31,9 +31,13 @@ def pseudonym_key() -> str:
     return os.environ.get("PSEUDONYM_KEY", PUBLIC_KEY)
 
 
-def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that people have rated, with their ratings."""
-    return table(spark, tables_dir, "documents").join(table(spark, tables_dir, "labels"), "doc_id")
+def rated_documents(spark: SparkSession, tables_dir: str, grade: str, most: int = 8_000) -> DataFrame:
+    """Texts that people have graded, ``most`` of them at random, with their grade.
+
+    The ids are drawn from the ratings alone and sent to the documents, which stay where they are.
+    """
+    drawn = table(spark, tables_dir, "labels").where(F.col(grade).isNotNull()).select("doc_id", grade).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 @arrow_udf(StringType())
@@ -70,7 +74,7 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected quality of each document and whether to keep it, from a model of the rated ones."""
-    model = quality.fit_quality(rated_documents(spark, tables_dir))
+    model = quality.fit_quality(rated_documents(spark, tables_dir, "quality"))
     return quality.with_quality(table(spark, tables_dir, "documents"), model).select("doc_id", "expected_grade", "p_good", "kept")
 
 
@@ -85,7 +89,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grade_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of each document and whether to keep it, from a model of the rated ones."""
-    model = toxicity.fit_severity(rated_documents(spark, tables_dir))
+    model = toxicity.fit_severity(rated_documents(spark, tables_dir, "toxic"))
     return toxicity.with_severity(table(spark, tables_dir, "documents"), model).select("doc_id", "severity", "p_toxic", "kept")
 
 

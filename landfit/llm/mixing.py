@@ -83,7 +83,6 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
     """
     scratch = scratch or Scratch(docs.sparkSession)
     tokens = words("text") if tokens is None else tokens
-    docs = docs.drop("epoch", "position")
     source = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit(""))
     block = F.floor(F.coalesce(F.col(id_column).cast("double"), F.lit(-1.0)) / BLOCK).cast("long")
     sizes = scratch.save(docs.select(source.alias("mixed"), F.col(id_column).alias("id"), block.alias("block"), tokens.alias("tokens")))
@@ -113,11 +112,10 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
     end = inside.groupBy("mixed").agg(F.min("b").alias("end_b"), F.min("d").alias("end_d"))
     plan = scratch.save(sources.join(end, "mixed", "left").select("mixed", "passes", "full", "end_b", "end_d"))
 
-    columns = docs.columns
-    used = docs.withColumns({"mixed": source, "block": block, "id": F.col(id_column)}) if "id" != id_column else docs.withColumns({"mixed": source, "block": block})
-    used = used.join(plan, "mixed")
+    kept = F.struct(*(docs[x] for x in docs.columns if x not in ("epoch", "position")))
+    used = docs.select(kept.alias("row"), source.alias("mixed"), block.alias("block"), F.col(id_column).alias("id")).join(plan, "mixed")
     in_rest = (block_order < F.col("end_b")) | ((block_order == F.col("end_b")) & (id_order <= F.col("end_d")))
     times = F.col("full") + F.coalesce(in_rest.cast("int"), F.lit(0))
     used = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), times))).where(F.col("epoch") < times)
     place = (F.xxhash64(F.lit(seed), "epoch", "block") / 2.0**64 + 0.5) + F.xxhash64(F.lit(seed + 1), "epoch", "id") / 2.0**96
-    return used.withColumn("position", (F.col("epoch") + place) / F.col("passes")).select(*columns, "epoch", "position")
+    return used.withColumn("position", (F.col("epoch") + place) / F.col("passes")).select("row.*", "epoch", "position")

@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 #: Weights of the model; features share them by hash.
 WIDTH = 1 << 20
 #: Words whose part of the score a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: From a word and whether it repeats the one before, its features.
 WordFeatures = Callable[[str], list[str]]
@@ -77,14 +77,13 @@ def hashed(word: str, features: WordFeatures) -> set[int]:
 
 
 def fit(rated: DataFrame, text_column: str, grade_column: str, features: WordFeatures, mean: bool,
-        max_rows: int = 8_000, max_words: int = 2_000, max_features: int = 20_000,
+        max_rows: int = 8_000, max_features: int = 20_000,
         penalty: float = 3e-3, steps: int = 200) -> OrdinalModel:
     """Fit the model on at most ``max_rows`` rated texts.
 
     The texts are a random sample, repeatable because it is drawn by a hash of
-    the text; of each text, at most ``max_words`` distinct words drawn likewise.
-    Copies of a text count once for each grade that they were given.
-    These two bounds are what the driver holds.  Of their features, the
+    the text.  Copies of a text count once for each grade that they were given.
+    The driver holds the features of these texts.  Of them, the
     ``max_features`` that alone tell grades apart best are fitted, and an L1
     penalty leaves a weight to fewer still.  Null grades are left out.  With
     one grade, every text gets it; without rated rows the only grade is 0.
@@ -95,8 +94,6 @@ def fit(rated: DataFrame, text_column: str, grade_column: str, features: WordFea
         for text in texts.to_pylist():
             words = (text or "").split()
             counts = _counted(words) if mean else dict.fromkeys(words, 1)
-            if len(counts) > max_words:
-                counts = {w: counts[w] for w in sorted(counts, key=lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")))[:max_words]}
             total, value = sum(counts.values()), {}
             for word, n in counts.items():
                 for x in hashed(word, features):
@@ -159,11 +156,16 @@ def _descend(row, column, value, width, above, balance, penalty, steps) -> tuple
 
 
 def graded(text: Column | str, model: OrdinalModel) -> Column:
-    """``struct<expected, tail>``: the expected grade and, for each grade but the lowest, P(that grade or more)."""
+    """``struct<expected, tail>``: the expected grade and, for each grade but the lowest, P(that grade or more).
+
+    Null for texts without words: null, empty or nothing but white space.
+    """
     @arrow_udf("struct<expected: double, tail: array<double>>")
     def grade(texts: pa.Array) -> pa.Array:
-        tail = model.above(np.array([model.score(text) for text in texts.to_pylist()], float))
+        texts = texts.to_pylist()
+        tail = model.above(np.array([model.score(text) for text in texts], float))
         expected = model.grades[0] + tail @ np.diff(model.grades)
-        return pa.StructArray.from_arrays([pa.array(expected), pa.array(list(tail), pa.list_(pa.float64()))], ["expected", "tail"])
+        blank = pa.array([not text or text.isspace() for text in texts], pa.bool_())
+        return pa.StructArray.from_arrays([pa.array(expected), pa.array(list(tail), pa.list_(pa.float64()))], ["expected", "tail"], mask=blank)
 
     return grade(text)

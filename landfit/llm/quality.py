@@ -27,14 +27,12 @@ def fit_quality(rated: DataFrame, text_column: str = "text", grade_column: str =
 def with_quality(docs: DataFrame, model: OrdinalModel, text_column: str = "text", keep_from: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``p_good`` (above the lowest grade) and ``kept``.
 
-    A document is kept from a ``p_good`` of ``keep_from`` on.  Null and blank
-    texts have the lowest grade and aren't kept.  If the ratings had a single
-    grade, every other text has that grade and is kept.  Columns of these names in
-    ``docs`` are replaced.
+    A document is kept from a ``p_good`` of ``keep_from`` on.  Texts that are null,
+    empty or white space have the lowest grade and aren't kept.  If the ratings
+    had a single grade, every other text has that grade and is kept.  Columns of
+    these names in ``docs`` are replaced, others stay.
     """
-    worded = F.coalesce(F.length(F.trim(text_column)) > 0, F.lit(False))
-    tail = F.coalesce(F.get("graded.tail", F.lit(0)), F.lit(1.0))
-    return (docs.withColumn("graded", graded(text_column, model))
-            .withColumn("expected_grade", F.when(worded, F.col("graded.expected")).otherwise(F.lit(model.grades[0])))
-            .withColumn("p_good", F.when(worded, tail).otherwise(F.lit(0.0)))
-            .withColumn("kept", F.col("p_good") >= keep_from).drop("graded"))
+    rows = docs.select(F.struct(*(docs[x] for x in docs.columns if x not in ("expected_grade", "p_good", "kept"))).alias("row"), graded(text_column, model).alias("graded"))
+    good = F.when(F.col("graded").isNotNull(), F.coalesce(F.get("graded.tail", F.lit(0)), F.lit(1.0))).otherwise(0.0)
+    rows = rows.select("row.*", F.coalesce("graded.expected", F.lit(model.grades[0])).alias("expected_grade"), good.alias("p_good"))
+    return rows.withColumn("kept", F.col("p_good") >= keep_from)

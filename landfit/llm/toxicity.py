@@ -22,13 +22,11 @@ def fit_severity(rated: DataFrame, text_column: str = "text", grade_column: str
 def with_severity(docs: DataFrame, model: OrdinalModel, text_column: str = "text", reject_from: float = 0.5) -> DataFrame:
     """Add ``severity`` (expected grade), ``p_toxic`` (above the lowest grade) and ``kept``.
 
-    A document is kept while ``p_toxic`` is under ``reject_from``.  Null and
-    empty texts hold nothing toxic: lowest grade, probability 0, kept.
-    Columns of these names in ``docs`` are replaced.
+    A document is kept while ``p_toxic`` is under ``reject_from``.  Texts that are
+    null, empty or white space hold nothing toxic: lowest grade, probability 0,
+    kept.  Columns of these names in ``docs`` are replaced, others stay.
     """
-    worded = F.coalesce(F.length(F.trim(text_column)) > 0, F.lit(False))
-    tail = F.coalesce(F.get("graded.tail", F.lit(0)), F.lit(0.0))
-    return (docs.withColumn("graded", graded(text_column, model))
-            .withColumn("severity", F.when(worded, F.col("graded.expected")).otherwise(F.lit(model.grades[0])))
-            .withColumn("p_toxic", F.when(worded, tail).otherwise(F.lit(0.0)))
-            .withColumn("kept", F.col("p_toxic") < reject_from).drop("graded"))
+    rows = docs.select(F.struct(*(docs[x] for x in docs.columns if x not in ("severity", "p_toxic", "kept"))).alias("row"), graded(text_column, model).alias("graded"))
+    tail = F.when(F.col("graded").isNotNull(), F.get("graded.tail", F.lit(0)))
+    rows = rows.select("row.*", F.coalesce("graded.expected", F.lit(model.grades[0])).alias("severity"), F.coalesce(tail, F.lit(0.0)).alias("p_toxic"))
+    return rows.withColumn("kept", F.col("p_toxic") < reject_from)

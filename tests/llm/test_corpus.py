@@ -160,8 +160,10 @@ def test_severity_and_quality_on_held_out_rows(spark):
     rated = docs.withColumn("quality", (F.col("doc_id") % 2).cast("int")).withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.upper("text")).otherwise(F.col("text")))
     model = quality.fit_quality(rated.where("doc_id < 600"))
     assert quality.with_quality(rated.where("doc_id >= 600"), model).where("kept = (quality = 1)").count() >= 295
-    odd = quality.with_quality(documents(spark, ODD), model).collect()
-    assert not odd[0].kept and odd[0].expected_grade == 0
+    odd = quality.with_quality(documents(spark, [*ODD, "\n\t"]), model).collect()
+    assert all(not r.kept and r.expected_grade == 0 for r in (odd[0], odd[1], odd[-1]))
+    blank = toxicity.with_severity(documents(spark, ["\n\t", "  ", None]), toxicity.fit_severity(docs.where("doc_id < 600"))).collect()
+    assert all(r.kept and r.severity == r.p_toxic == 0 for r in blank)
     assert all(r.kept for r in toxicity.with_severity(documents(spark, ODD), toxicity.fit_severity(docs.limit(0))).collect())
 
 
@@ -263,3 +265,29 @@ def test_pipeline_keeps_clean_documents_and_hides_personal_data(spark):
     kept = {r.doc_id for r in got.select("doc_id").distinct().collect()}
     groups = minhash.near_duplicates(docs).where("kept").count()
     assert 0.8 * groups <= len(kept) <= groups
+
+
+def test_pipeline_stages_on_odd_documents(spark):
+    """Columns that clash with working names come through unchanged; nulls and repeated rows crash nothing."""
+    clashing = ["kept", "severity", "graded", "row", "epoch", "position", "id", "block", "mixed", "passes", "full", "doc", "component_id"]
+    mail = "write to jane.doe@example.org or call +1 (415) 555-2671 about it"
+    texts = [*ODD, mail, "\n\t", "same words in both of these texts", "same words in both of these texts"]
+    docs = spark.createDataFrame([(k, text, None if k % 3 == 0 else "web", *[f"own {k}"] * len(clashing)) for k, text in enumerate(texts)],
+                                 f"doc_id long, text string, source string, {', '.join(f'{x} string' for x in clashing)}")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        columns, docs = docs.columns, Scratch(spark).save(stage(spark, docs, tables_dir()))
+        assert docs.columns == columns, name
+        assert stage(spark, docs.where("false"), tables_dir()).count() == 0, name
+    rows = docs.collect()
+    assert all(row[x] == f"own {row.doc_id}" for row in rows for x in clashing)
+    assert {row.doc_id for row in rows} == set(range(len(texts) - 1))
+    assert not any("jane.doe" in (row.text or "") or "555-2671" in (row.text or "") for row in rows)
+
+
+def test_mixed_documents_are_written_in_mixed_order(spark):
+    """Ids are far apart, so that each document is a block of its own."""
+    docs = spark.createDataFrame([(k * mixing.BLOCK, "a" if k < 800 else "b", "one two") for k in range(1000)], "doc_id long, source string, text string")
+    rows = Scratch(spark).save(corpus_pipeline.mix_sources(spark, docs, "")).collect()
+    assert len(rows) == 1201
+    for start in range(0, 1200, 300):
+        assert 70 < sum(row.source == "b" for row in rows[start:start + 300]) < 130

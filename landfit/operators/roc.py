@@ -48,9 +48,14 @@ def running_counts(scored: DataFrame, score: str, label: str, buckets: int | Non
     broadcast offsets table has one row per group and bucket, so groups are
     meant to be few.
     """
-    ensure_checkpoint_dir(scored.sparkSession)
+    return running_sums(score_counts(scored, score, label, groups), buckets, groups)
+
+
+def running_sums(counts: DataFrame, buckets: int | None = None, groups: Sequence[str] = ()) -> DataFrame:
+    """``running_counts`` from a table of ``score_counts``."""
+    ensure_checkpoint_dir(counts.sparkSession)
     groups = tuple(groups)
-    counts = score_counts(scored, score, label, groups).checkpoint(eager=True)
+    counts = counts.checkpoint(eager=True)
     k = buckets or _bucket_count(counts)
     cuts: list[float] = []
     if k > 1:
@@ -188,3 +193,47 @@ def binned_auc(scored: DataFrame, score: str, label: str, cells: int = 250) -> D
     agg = totals.unionByName(pieces).agg(
         F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), F.sum("piece").alias("area"))
     return _finish_auc(agg, "area")
+
+
+def compare_auc(scored: DataFrame, old: str, new: str, label: str) -> DataFrame:
+    """Both scores' AUC on the same rows, with a standard error for their difference (DeLong's).
+
+    A positive's rank is the share of negatives below it, a negative's the share
+    of positives above it, ties counting half; the AUC is the mean rank of
+    either class.  The error follows from how much the two scores' ranks differ
+    from row to row.  Ranks are joined to distinct pairs of scores, so rows that
+    share both count as one.
+
+    Returns one row: n_pos, n_neg, old_auc, new_auc, difference, std_error.  The
+    areas are null when a class is missing, the error below two rows of a class.
+    """
+    rows = scored.where(F.col(old).isNotNull() & F.col(new).isNotNull()).select(
+        F.col(old).alias("old"), F.col(new).alias("new"), F.when(F.col(label) == 1.0, 1.0).otherwise(0.0).alias("label"))
+    each = rows.select("label", F.inline(F.array(*[F.struct(F.lit(x).alias("model"), F.col(x).alias("score")) for x in ("old", "new")])))
+    running = running_counts(each, "score", "label", groups=["model"])
+    rank = {
+        1.0: F.lit(1.0) - F.try_divide(F.col("cum_neg") - F.col("neg") / 2.0, F.col("n_neg").cast("double")),
+        0.0: F.try_divide(F.col("cum_pos") - F.col("pos") / 2.0, F.col("n_pos").cast("double")),
+    }
+    pairs = rows.groupBy("old", "new", "label").agg(F.count("*").alias("n"))
+    for model in ("old", "new"):
+        ranks = running.where(F.col("model") == model).select(
+            F.col("score").alias(model), F.inline(F.array(*[F.struct(F.lit(x).alias("label"), r.alias(f"{model}_rank")) for x, r in rank.items()])))
+        pairs = pairs.join(ranks, [model, "label"])
+    d = F.col("new_rank") - F.col("old_rank")
+
+    def total(value: Column, of: float) -> Column:
+        return F.sum(F.when(F.col("label") == of, F.col("n") * value))
+
+    sums = pairs.agg(*[F.coalesce(total(F.lit(1), x), F.lit(0)).cast("bigint").alias(f"n_{name}") for name, x in (("pos", 1.0), ("neg", 0.0))],
+                     *[total(v, x).alias(f"{part}_{name}") for name, x in (("pos", 1.0), ("neg", 0.0)) for part, v in (("d", d), ("dd", d * d))],
+                     *[total(F.col(f"{x}_rank"), 1.0).alias(f"{x}_sum") for x in ("old", "new")])
+
+    def variance_of_mean(name: str) -> Column:
+        n = F.col(f"n_{name}")
+        spread = F.greatest(F.col(f"dd_{name}") - F.try_divide(F.col(f"d_{name}") ** 2, n), F.lit(0.0))
+        return F.when(n > 1, F.try_divide(spread, (n - 1) * n.cast("double")))
+
+    old_auc, new_auc = (F.try_divide(F.col(f"{x}_sum"), F.col("n_pos")) for x in ("old", "new"))
+    return sums.select("n_pos", "n_neg", old_auc.alias("old_auc"), new_auc.alias("new_auc"), (new_auc - old_auc).alias("difference"),
+                       F.sqrt(variance_of_mean("pos") + variance_of_mean("neg")).alias("std_error"))

@@ -7,12 +7,15 @@ scoring), and returns a DataFrame.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfit.functions.text import drop_trailing_cr
 from landfit.operators import binning, cleaning, features, linear, profile
+from landfit.operators.current import LINE_KEY, landing_day
+from landfit.operators.fit_history import daily_sums, fit_from_sums, versions_by_day
 from landfit.operators.lines import csv_records, drop_header
 from landfit.operators.model_terms import MPG_MODEL, published_coefficients
 from landfit.plans import pipeline
@@ -20,7 +23,7 @@ from landfit.sources import csv_files
 from landfit.sources.landing import read_model_terms
 from landfit.sources.layouts import CARS
 from landfit.sources.text_files import read_text_lines
-from landfit.sources.versions import next_version, version_path, write_version
+from landfit.sources.versions import latest_version, next_version, read_latest, version_path, write_version
 from landfit.sources.workspace import job_dir
 
 TRAIN_SHARE = 0.6
@@ -229,6 +232,45 @@ def mpg_text_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(metrics, f"{root}/metrics")
 
 
+#: A usual car: acceleration, displacement, weight and mpg.  Sums are taken around it, which saves digits.
+USUAL_CAR = (15.5, 190.0, 2970.0, 23.5)
+
+
+def mpg_model_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fuel-economy fit as it stood at the end of each day on which lines landed.
+
+    A line delivered again replaces its car from that day on.  The history is
+    written as a table with the sums behind each fit.  The next run goes on from
+    there: it reads the lines that have landed since and earlier deliveries of
+    those same lines, and keeps the rows of earlier days.  The last day of the
+    table may not have been over, so that one is worked out anew.
+    """
+    path = job_dir(spark, tables_dir, "mpg_model_history")
+    known = read_latest(spark, path).orderBy("day").collect() if latest_version(spark, path) else []  # a row a day
+    since, known = (known[-1].day if known else None), known[:-1]
+    lines = pipeline.landing(spark, tables_dir, CARS).withColumn("day", landing_day("landed_at"))
+    new = lines
+    if since is not None:
+        new = lines.where(F.col("day") >= F.lit(since))
+        again = lines.where(F.col("day") < F.lit(since)).join(new.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
+        lines = new.unionByName(again)
+    extra = ("day", "until")
+    rows = cleaning.parse(drop_header(versions_by_day(lines), CARS, extra), CARS, extra).where("reason is null")
+    columns = (*features.CAR_FEATURES, features.CAR_LABEL)
+    gained = {row.day: row for row in daily_sums(rows, columns, USUAL_CAR, since).collect()}
+
+    out = [tuple(row) for row in known]
+    n, sums = (known[-1].n, np.array(known[-1].sums)) if known else (0, np.zeros(14))
+    for day in sorted(row.day for row in new.select("day").distinct().collect()):
+        if day in gained:
+            n, sums = n + gained[day].n, sums + np.array(gained[day].sums)
+        fit = fit_from_sums(n, sums, USUAL_CAR)
+        out.append((day, n, *(fit[0] if fit else [None] * 4), fit[1] if fit else None, sums.tolist()))
+    written = write_version(spark.createDataFrame(out, "day date, n bigint, intercept double, acceleration double, displacement double, weight double, r2 double, "
+                                                       "sums array<double>"), path)
+    return written.drop("sums")
+
+
 def mpg_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fuel-economy job end to end, leaving its tables behind.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
@@ -60,6 +60,40 @@ def assign_split(df: DataFrame, train_share: float, seed: int = DEFAULT_SEED,
     return df.select("file_name", "line_no", split_label(train_share, seed, key).alias("split"))
 
 
+def exact_split(df: DataFrame, group: str, train_share: float, seed: int = DEFAULT_SEED, key: Sequence[str] = LINE_SPLIT_KEY) -> DataFrame:
+    """Add ``split`` so that the train set has the share, to the row, in every group.
+
+    Of n rows in a group, the ``train_share * n`` (rounded) with the smallest
+    hashes of their key are in train.  That hash is found by counting hashes by
+    their highest 16 bits, then by the next 16 among those that match, and so on;
+    no rows are sorted.  The result depends on keys and groups alone, not on
+    partitions.  Rows that repeat a key share a set, which may then overrun its
+    share.  Groups are meant to be few; null is one of them.
+    """
+    digits = F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in key])), 1, 12)
+    hashed = df.withColumn("_hash", F.conv(digits, 16, 10).cast("bigint"))
+    name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
+    wanted: dict[str, int] = {}
+    found: dict[str, int] = {}
+    for shift in (32, 16, 0):
+        part = F.shiftright("_hash", shift)
+        rows = hashed.select(name.alias("group"), part.alias("part"))
+        if found:
+            rows = rows.where(F.create_map(*[F.lit(x) for pair in found.items() for x in pair])[F.col("group")] == F.shiftright("part", 16))
+        counts = rows.groupBy("group", "part").agg(F.count("*").alias("n"))  # at most 65,536 rows a group
+        if not found:
+            wanted = {r.group: int(train_share * r.n + 0.5) for r in counts.groupBy("group").agg(F.sum("n").alias("n")).collect()}
+            found = {k: -1 for k in wanted}
+        targets = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]) if wanted else F.create_map().cast("map<string,int>")
+        so_far = F.sum("n").over(Window.partitionBy("group").orderBy("part"))
+        cut = counts.withColumn("so_far", so_far).where(F.col("so_far") >= targets[F.col("group")]).groupBy("group").agg(F.min(F.struct("part", "so_far", "n")).alias("cut"))
+        for r in cut.collect():
+            found[r.group], wanted[r.group] = r.cut.part, wanted[r.group] - (r.cut.so_far - r.cut.n)
+    none = [k for k, n in wanted.items() if n == 0]
+    last = F.create_map(*[F.lit(x) for k, v in found.items() for x in (k, -1 if k in none else v)]) if found else F.create_map().cast("map<string,bigint>")
+    return hashed.withColumn("split", F.when(F.col("_hash") <= last[name], "train").otherwise("test")).drop("_hash")
+
+
 def split_counts(assignment: DataFrame) -> DataFrame:
     """Row count per set that holds at least one row."""
     return assignment.groupBy("split").agg(F.count(F.lit(1)).alias("n"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfit.operators.roc import running_sums
 from landfit.sources.workspace import ensure_checkpoint_dir
 
 KEY_COLUMNS = ("file_name", "line_no")
@@ -53,6 +54,30 @@ def target_correlation(df: DataFrame, target: str, columns: Sequence[str]) -> Da
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
 
 
+def target_rank_correlation(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """feature, correlation: Spearman's rank correlation of ``target`` with each column.
+
+    Over the rows that have both values; equal values share their mean rank.
+    Rows are counted by distinct pair of values, and ranks by distinct value, so
+    no task orders a column.  Null with a constant column or fewer than two rows.
+    """
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"), F.col(target).cast("double").alias("y")) for c in columns])))
+    pairs = pairs.where("x is not null and y is not null").groupBy("feature", "x", "y").agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    pairs = pairs.checkpoint()
+    values = pairs.select("feature", "n", F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("score")) for side in "xy"])))
+    counts = values.groupBy("feature", "side", "score").agg(F.sum("n").alias("pos")).withColumn("neg", F.lit(0))
+    running = running_sums(counts, groups=["feature", "side"])
+    # Around the mean rank, which keeps the sums small.
+    rank = (F.col("n_pos") - 2 * F.col("cum_pos") + F.col("pos")) / 2.0
+    for side in "xy":
+        pairs = pairs.join(running.where(F.col("side") == side).select("feature", F.col("score").alias(side), rank.alias(f"{side}_rank")), ["feature", side])
+    x, y, n = F.col("x_rank"), F.col("y_rank"), F.col("n")
+    sums = pairs.groupBy("feature").agg(F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x)) * F.sqrt(F.sum(n * y * y))).alias("correlation"))
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return every.join(sums, "feature", "left")
+
+
 def _summary(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     structs = []
     for c in columns:

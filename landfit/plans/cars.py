@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfit.functions.text import drop_trailing_cr
-from landfit.operators import binning, cleaning, features, linear, profile
+from landfit.operators import binning, cleaning, features, linear, profile, tree
 from landfit.operators.current import LINE_KEY, landing_day
 from landfit.operators.fit_history import daily_sums, fit_from_sums, versions_by_day
 from landfit.operators.lines import csv_records, drop_header
 from landfit.operators.model_terms import MPG_MODEL, published_coefficients
+from landfit.operators.sketches import column_sketches, merged_quantiles
 from landfit.plans import pipeline
 from landfit.sources import csv_files
 from landfit.sources.landing import read_model_terms
@@ -232,6 +233,56 @@ def mpg_text_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(metrics, f"{root}/metrics")
 
 
+def rank_correlation_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of mpg with every numeric car column, which bends and outliers don't disturb."""
+    return profile.target_rank_correlation(clean_cars(spark, tables_dir), "mpg", cleaning.CARS_NUMERIC)
+
+
+def mpg_quartiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the numeric columns of the cars delivered in each month, from a stored sketch for each day.
+
+    A line counts on every day that it was delivered on.  The next run reads only
+    what has landed since the last stored day, which may not have been over.
+    """
+    path = job_dir(spark, tables_dir, "mpg_quartiles_by_month")
+    lines = pipeline.landing(spark, tables_dir, CARS).withColumn("day", landing_day("landed_at"))
+    known = read_latest(spark, path) if latest_version(spark, path) else None
+    last = known.agg(F.max("day")).first()[0] if known else None
+    if last is not None:
+        lines = lines.where(F.col("day") >= F.lit(last))
+    rows = cleaning.parse(drop_header(versions_by_day(lines), CARS, ("day",)), CARS, ("day",)).where("reason is null")
+    new = column_sketches(rows, cleaning.CARS_NUMERIC, ["day"])
+    stored = write_version(new if last is None else known.where(F.col("day") < F.lit(last)).unionByName(new), path)
+    return merged_quantiles(stored, [F.trunc("day", "month").alias("month"), "column_name"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+
+
+def mpg_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable rules for fuel economy: a tree of three levels over all car features, checked on held-out cars.
+
+    Writes the cars with their set and the prediction of every test car below
+    the job folder.  Returns a row for each node, with its rows and mean mpg in
+    both sets.
+    """
+    root = job_dir(spark, tables_dir, "mpg_tree_job")
+    split = features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, ("file_name", "line_no"))
+    cars = write_version(clean_cars(spark, tables_dir).withColumn("split", split), f"{root}/cars", "split")
+    splits = tree.grow_tree(cars.where("split = 'train'"), "mpg", SEARCHED_FEATURES)
+    ends = cars.groupBy(tree.leaf(splits).alias("node"), "split").agg(F.count("*").alias("n"), F.sum("mpg").alias("total")).collect()  # two rows a leaf
+    sums = {(node, of): [0, 0.0] for split_node in (0, *splits) for node in ((1,) if not split_node else (2 * split_node, 2 * split_node + 1)) for of in ("train", "test")}
+    for row in ends:
+        node = row.node
+        while node:
+            sums[node, row.split][0] += row.n
+            sums[node, row.split][1] += row.total
+            node //= 2
+    means = {key: total / n if n else None for key, (n, total) in sums.items()}
+    value = F.create_map(*[F.lit(x) for (node, of), mean in means.items() if of == "train" for x in (node, mean)])
+    write_version(cars.where("split = 'test'").select("file_name", "line_no", "mpg", value[tree.leaf(splits)].alias("prediction")), f"{root}/predictions")
+    rows = [(node, sums[node, "train"][0], means[node, "train"], *splits.get(node, (None, None)), sums[node, "test"][0], means[node, "test"])
+            for node, of in sums if of == "train"]
+    return spark.createDataFrame(rows, "node int, n_train bigint, mean_train double, feature string, threshold double, n_test bigint, mean_test double")
+
+
 #: A usual car: acceleration, displacement, weight and mpg.  Sums are taken around it, which saves digits.
 USUAL_CAR = (15.5, 190.0, 2970.0, 23.5)
 

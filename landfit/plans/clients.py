@@ -135,6 +135,17 @@ def preview_predictions_clients(spark: SparkSession, tables_dir: str) -> DataFra
     return pipeline.key_order(logreg_predict_clients(spark, tables_dir)).limit(20)
 
 
+def rank_correlation_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of the outcome with every numeric client column."""
+    return profile.target_rank_correlation(clean_clients(spark, tables_dir), "outcome", CLIENT_NUMERIC)
+
+
+def stratified_split_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign each clean client to train or test so that both outcomes are split 70/30 to the row."""
+    clients = clean_clients(spark, tables_dir).select("file_name", "line_no", "outcome")
+    return features.exact_split(write_version(clients, job_dir(spark, tables_dir, "stratified_split_clients")), "outcome", TRAIN_SHARE)
+
+
 def _curve(scored: DataFrame, curve: Callable[..., DataFrame]) -> DataFrame:
     """A ROC curve over margins rounded to 9 decimals, with probabilities as thresholds.
 

@@ -7,13 +7,14 @@ Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfit.functions import text
 from landfit.operators import binning, cleaning, features, linear, profile
 from landfit.operators.lines import csv_records
 from landfit.plans import pipeline
-from landfit.sources.layouts import PRICES
+from landfit.sources.layouts import CARS, PRICES
 from landfit.sources.versions import write_version
 from landfit.sources.workspace import job_dir
 
@@ -62,6 +63,38 @@ def scatter_grid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binning.joint_grid(clean_prices(spark, tables_dir), SCATTER_FEATURES, "price")
 
 
+#: The English number words in which the price list gives cylinders.
+NUMBER_WORDS = ("two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve")
+#: How far the power of comparable cars may differ.
+POWER_RANGE = 10
+
+
+def comparable_prices_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each surveyed car may cost: the quartiles of listed prices for its make, cylinders and similar power.
+
+    Surveyed cars that share the three are looked up once, and listed ones are
+    counted by price.  Power is matched by ranges of ``POWER_RANGE``, of which
+    three can hold a comparable car.
+    """
+    def plain(value: str) -> Column:
+        return F.lower(text.trim_space(F.translate(value, '"', "")))
+
+    key = ["car_make", "car_cylinders", "horsepower"]
+    cars = pipeline.clean(spark, tables_dir, CARS).select(
+        "file_name", "line_no", F.nullif(F.split(plain("name"), r"\s+")[0], F.lit("")).alias("car_make"), F.col("cylinders").alias("car_cylinders"), "horsepower")
+    number = F.create_map(*[F.lit(x) for k, word in enumerate(NUMBER_WORDS, 2) for x in (word, float(k))])
+    listed = clean_prices(spark, tables_dir).where("hp is not null and price is not null").groupBy(
+        plain("make").alias("car_make"), number[plain("cylinders")].alias("car_cylinders"), "hp", "price").agg(F.count("*").alias("n"))
+    listed = listed.withColumn("range", F.floor(F.col("hp") / POWER_RANGE))
+    near = F.explode(F.array(*[F.floor(F.col("horsepower") / POWER_RANGE) + k for k in (-1, 0, 1)]))
+    found = cars.select(*key).distinct().withColumn("range", near).join(listed, ["car_make", "car_cylinders", "range"])
+    found = found.where(F.abs(F.col("hp") - F.col("horsepower")) <= POWER_RANGE).groupBy(*key).agg(
+        F.sum("n").alias("comparables"), F.percentile("price", F.lit([0.25, 0.5, 0.75]), F.col("n")).alias("prices"))
+    return cars.join(found, key, "left").select(
+        "file_name", "line_no", F.coalesce("comparables", F.lit(0)).cast("bigint").alias("comparables"),
+        *[F.col("prices")[k].alias(name) for k, name in enumerate(("p25_price", "median_price", "p75_price"))])
+
+
 def price_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the price on power, engine speed and mileage, and test it on held-out cars.
 

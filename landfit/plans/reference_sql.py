@@ -425,3 +425,39 @@ MODEL_PERFORMANCE_BY_MONTH = f"""WITH s AS (
 SELECT model_name, date_trunc('month', landed_at AT TIME ZONE 'UTC')::DATE AS month, count(*) AS n,
   avg(label) AS mean_label, avg(score) AS mean_score, sqrt(avg((label - score) ** 2)) AS rmse
 FROM s GROUP BY ALL"""
+
+# --- rank correlations, exact shares, comparable prices --------------------------------------
+
+
+def _rank_correlation(clean: str, target: str, names: tuple[str, ...]) -> str:
+    parts = []
+    for n in names:
+        ranks = ", ".join(f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {side}" for c, side in ((n, "x"), (target, "y")))
+        parts.append(f"SELECT '{n}' AS feature, CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN corr(y, x) END AS correlation "
+                     f"FROM (SELECT {ranks} FROM ({clean}) WHERE {n} IS NOT NULL AND {target} IS NOT NULL)")
+    return " UNION ALL ".join(parts)
+
+
+RANK_CORRELATION_CARS = _rank_correlation(CLEAN_CARS, "mpg", _CAR_NUMERIC)
+RANK_CORRELATION_CLIENTS = _rank_correlation(CLEAN_CLIENTS, "outcome", _CLIENT_NUMERIC)
+
+STRATIFIED_SPLIT_CLIENTS = f"""SELECT file_name, line_no, outcome,
+  CASE WHEN row_number() OVER (PARTITION BY outcome ORDER BY substr(md5('42:' || CAST(line_no AS VARCHAR) || ':' || file_name), 1, 12))
+    <= floor(0.7 * count(*) OVER (PARTITION BY outcome) + 0.5) THEN 'train' ELSE 'test' END AS split
+FROM ({CLEAN_CLIENTS})"""
+
+_NUMBER_WORDS = ("two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve")
+
+
+def _plain(v: str) -> str:
+    return f"lower(regexp_replace(replace({v}, '\"', ''), '^\\s+|\\s+$', '', 'g'))"
+
+
+COMPARABLE_PRICES_CARS = f"""WITH listed AS (
+  SELECT {_plain('make')} AS make, hp, price, CASE {_plain('cylinders')} {' '.join(f"WHEN '{w}' THEN {k}" for k, w in enumerate(_NUMBER_WORDS, 2))} END AS cylinders
+  FROM ({CLEAN_PRICES}) WHERE hp IS NOT NULL AND price IS NOT NULL),
+cars AS (SELECT file_name, line_no, cylinders, horsepower, NULLIF(regexp_extract({_plain('name')}, '^\\S+'), '') AS make FROM ({CLEAN_CARS}))
+SELECT c.file_name, c.line_no, count(l.price) AS comparables, quantile_cont(l.price::DOUBLE, 0.25) AS p25_price,
+  quantile_cont(l.price::DOUBLE, 0.5) AS median_price, quantile_cont(l.price::DOUBLE, 0.75) AS p75_price
+FROM cars c LEFT JOIN listed l ON c.make = l.make AND c.cylinders = l.cylinders AND abs(l.hp - c.horsepower) <= 10
+GROUP BY c.file_name, c.line_no"""

@@ -60,6 +60,10 @@ CASES = {
     "validate_model_terms": (landing.validate_model_terms, sql.VALIDATE_MODEL_TERMS),
     "redelivery_report": (landing.redelivery_report, sql.REDELIVERY_REPORT),
     "landing_volume_by_day": (landing.landing_volume_by_day, sql.LANDING_VOLUME_BY_DAY),
+    "rank_correlation_cars": (cars.rank_correlation_cars, sql.RANK_CORRELATION_CARS),
+    "rank_correlation_clients": (clients.rank_correlation_clients, sql.RANK_CORRELATION_CLIENTS),
+    "stratified_split_clients": (clients.stratified_split_clients, sql.STRATIFIED_SPLIT_CLIENTS),
+    "comparable_prices_cars": (prices.comparable_prices_cars, sql.COMPARABLE_PRICES_CARS),
     "landing_file_audit": (landing.landing_file_audit, sql.LANDING_FILE_AUDIT),
 }
 

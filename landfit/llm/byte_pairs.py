@@ -24,7 +24,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Pieces over this many bytes are merged one at a time, many pairs a round.
 LONG_PIECE = 256
 #: Bytes of text that are encoded together.  Equal pieces among them are merged once.
-TOGETHER = 8 << 20
+TOGETHER = 2 << 20
 #: Cells of one padded matrix.
 MATRIX_CELLS = 1 << 20
 

@@ -201,7 +201,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scr
     """The pairs ``(a, b)`` whose full sets are as similar as asked for."""
     pairs = scratch.save(pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = scratch.save(_marked(texts, ids).join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id long, shingles array<long>"))
+    # No join with the ids themselves: Spark would move it below the bitmap, and shuffle all texts.
+    sets = scratch.save(_marked(texts, ids).dropDuplicates(["id"]).mapInArrow(_sets(words), "id long, shingles array<long>"))
     both = pairs.join(sets.toDF("b", "shingles_b"), "b").join(sets.toDF("a", "shingles_a"), "a")
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     union = F.size("shingles_a") + F.size("shingles_b") - common

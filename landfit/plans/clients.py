@@ -13,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfit.operators import binning, cleaning, features, gains, linear, logistic, profile, roc
+from landfit.functions import text
+from landfit.operators import added_fields, binning, cleaning, features, gains, linear, logistic, profile, roc
 from landfit.operators.lines import csv_records
 from landfit.operators.model_terms import OUTCOME_MODEL, published_coefficients
 from landfit.plans import pipeline
@@ -25,6 +26,9 @@ from landfit.sources.workspace import job_dir
 
 TRAIN_SHARE = 0.7
 CLIENT_NUMERIC = ("age", "balance", "in_default", "education", "loan", "married", "outcome")
+#: Contact fields that the outcome model doesn't use.
+UNUSED_NUMBERS = ("day", "duration", "campaign", "pdays", "previous")
+UNUSED_TEXTS = ("job", "housing", "contact", "month", "poutcome")
 
 
 def bank_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +265,23 @@ def bank_classification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(metrics, f"{root}/metrics")
 
 
+def outcome_extra_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the contact fields that the outcome model leaves out would improve it on unseen clients?
+
+    Writes the model's input below the job folder.  Returns the AUC on training and
+    test clients with no further field, with each one, and with all of them.
+    """
+    lines = cleaning.with_fields(pipeline.data_lines(spark, tables_dir, CLIENTS)).where(cleaning.reason_column(CLIENTS).isNull())
+    field = lambda name: text.field(F.col("_f"), CLIENTS.position(name))
+    rows = lines.select(features.split_label(TRAIN_SHARE, features.DEFAULT_SEED, ("file_name", "line_no")).alias("split"),
+                        *cleaning.typed_columns(CLIENTS),
+                        *[F.coalesce(text.parse_number(field(name)), F.lit(0.0)).alias(name) for name in UNUSED_NUMBERS],
+                        *[text.unquote(field(name)).alias(name) for name in UNUSED_TEXTS])
+    rows = write_version(rows, f"{job_dir(spark, tables_dir, 'outcome_extra_fields_job')}/clients", "split")
+    return added_fields.compare_added_fields(added_fields.with_indicators(rows, UNUSED_TEXTS), features.CLIENT_LABEL,
+                                             features.CLIENT_FEATURES, UNUSED_NUMBERS + UNUSED_TEXTS)
+
+
 def bank_exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploration of the contacts: summary, correlations and outcome-coloured counts.
 

@@ -1,10 +1,12 @@
-"""Near-duplicate embeddings by blocks of vectors that share random projections.
-
-A pass hashes every vector to the signs of random projections.  All vectors of a
-label whose leading signs agree are compared with each other, however many they
-are: large groups are cut into blocks, and every pair of blocks is a piece of
-work of its own.  Verified pairs are joined up over all passes.  Within the
-groups that result, all pairs are then counted in the same way.
+"""Near-duplicate embeddings by sorted passes over random projections.
+
+A pass hashes every vector to the signs of random projections, one after the
+other in a long, sorts each label's vectors by it and compares every vector with
+its neighbours in a window.  Where more vectors than a window holds share the
+leading signs that the search relies on, they are compared all with all, in
+pairs of blocks that are pieces of work of their own.  Verified pairs are joined
+up over all passes.  Within the groups that result, all pairs are then counted
+in blocks too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from landfit.llm.components import connected_components
 from landfit.llm.shared import Scratch
@@ -26,8 +29,12 @@ BITS = 63
 MISS = 1e-4
 #: Vectors of a block.
 BLOCK = 4096
+#: Vectors that stand closer than this in the order of a pass are compared.
+WINDOW = 1024
 #: Comparisons that take as long as to hash and move a vector in a pass.
 MOVED = 1000
+#: More passes than these are worth their cost only if they save comparisons.
+PASSES = 64
 #: Vectors of a label, about, from which the number of leading bits is chosen.
 SAMPLE = 4096
 
@@ -64,10 +71,12 @@ def _signs(rows: np.ndarray, number: int) -> np.ndarray:
 
 
 def _depth(threshold: float):
-    """For sampled vectors of a label: the leading bits, and the passes they ask for, that need the least work.
+    """For sampled vectors of a label: the leading bits that two vectors must share to be sure to meet, and the passes.
 
-    Vectors that point the same way share many bits.  How many of them do is
-    measured, and decides on the work alone: any depth finds the same links.
+    These are as few bits as leave no more vectors together than a window holds.
+    Vectors that all point much the same way share so many bits that this would
+    take too many passes; the depth with the least work is taken for them.
+    Any depth finds the same links.
     """
     def run(sample: pa.Table) -> pa.Table:
         rows, vectors = _matrix(sample["vector"].combine_chunks()), sample["vectors"][0].as_py()
@@ -77,35 +86,60 @@ def _depth(threshold: float):
             for k in range(BITS + 1):
                 found = np.unique(signs >> (BITS - k), return_counts=True)[1]
                 together[k] += (found * (found - 1)).sum() / max(1, len(rows) * (len(rows) - 1)) / 8
-        passes = passes_for(depth, threshold)
-        best = int(np.argmin(passes * (MOVED + vectors * together)))
+        passes, met = passes_for(depth, threshold), vectors * together
+        fits = np.flatnonzero((met <= WINDOW / 2) & (passes <= PASSES))
+        best = int(fits[0] if len(fits) else np.argmin(passes * (MOVED + np.maximum(WINDOW, met))))
         return pa.table({"label": sample["label"][:1], "size": sample["size"][:1], "depth": pa.array([best], pa.int32()), "passes": pa.array([int(passes[best])], pa.int32())})
     return run
 
 
 def _keys(number: int):
-    """Leading bits of pass ``number``, as many as the row's ``depth`` says."""
+    """Add ``key``, the sign bits of pass ``number``, and ``run``, as many leading ones as the row's ``depth`` says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, keys = batch.column("size").to_numpy(), np.zeros(len(batch), np.int64)
             for length in np.unique(size).tolist():
                 own = np.flatnonzero(size == length)
                 keys[own] = _signs(_matrix(batch.column("vector").take(pa.array(own))), number)
-            yield batch.append_column("key", pa.array(keys >> (BITS - batch.column("depth").to_numpy().astype(np.int64))))
+            leading = keys >> (BITS - batch.column("depth").to_numpy().astype(np.int64))
+            yield batch.append_column("key", pa.array(keys)).append_column("run", pa.array(leading))
     return run
 
 
-def _in_blocks(rows: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+def _in_windows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows in the order of their keys, cut into tiles of a window's length, once for each pair of tiles to compare.
+
+    A tile is compared with itself and with the next one, so all vectors meet
+    that stand less than ``WINDOW`` apart, across the borders of tasks too.
+    """
+    order = ["label", "size", "key", "id"]
+    placed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    placed = scratch.save(placed).withColumns({"part": F.shiftright("place", 33), "place": F.col("place").bitwiseAND(F.lit((1 << 33) - 1))})
+    parts = placed.groupBy("part").agg(F.count("*").alias("n"))  # a row per task of the sort
+    before = F.coalesce(F.sum("n").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    rows = placed.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
+    rows = rows.withColumn("own", F.floor((F.col("before") + F.col("place")) / WINDOW).cast("int"))
+    pairs = F.array(*[F.struct((F.col("own") + i).alias("i"), (F.col("own") + j).alias("j")) for i, j in ((0, 0), (0, 1), (-1, 0))])
+    return _sorted_pairs(rows.select("label", "size", "vector", "id", "own", F.inline(pairs)), ["label", "size"])
+
+
+def _sorted_pairs(rows: DataFrame, group: list[str]) -> DataFrame:
+    return rows.repartition(*group, "i", "j").sortWithinPartitions(*group, "i", "j")
+
+
+def _in_blocks(rows: DataFrame, members: DataFrame, group: list[str], over: int = 0) -> DataFrame:
     """``rows`` once for each pair of blocks ``i``, ``j`` of their group that their ``own`` block is in, sorted by these.
 
-    ``members`` has the columns of ``group`` for every row.
+    ``members`` has the columns of ``group`` for every row.  Groups of no more
+    than ``over`` rows are left out.
     """
-    blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    rows = rows.join(F.broadcast(blocks), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    large = members.groupBy(*group).agg(F.count("*").alias("n")).where(F.col("n") > (over or BLOCK))
+    large = large.select(*group, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    rows = rows.join(large, group, "inner" if over else "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks")
-    return rows.repartition(*group, "i", "j").sortWithinPartitions(*group, "i", "j")
+    return _sorted_pairs(rows, group)
 
 
 def _each(group: list[str], work: Callable[[pa.Table], pa.RecordBatch]):
@@ -183,10 +217,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     null or non-finite components, or have no label link with nothing; so do
     vectors of different lengths.  Rows that repeat an id count as copies.
 
-    Equal vectors are compared once.  Small labels, and those whose vectors point
-    too much the same way to be told apart by projections, are compared pair by
-    pair.  In others, each pair at the threshold is missed with a chance of
-    ``MISS`` at most, wherever the other vectors point.
+    Equal vectors are compared once.  Each pair at the threshold is missed with a
+    chance of ``MISS`` at most, wherever the other vectors point.  Where many of
+    a label point much the same way, the comparisons grow with the square of
+    their number.
     """
     scratch = scratch or Scratch(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.col(label_column).alias("label"))
@@ -204,15 +238,16 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     depths = sizes.join(depths, ["label", "size"], "left").select("label", "size", F.coalesce("depth", F.lit(0)).alias("depth"), F.coalesce("passes", F.lit(1)).alias("passes"))
     depths = scratch.save(depths)
 
-    vector, bucket, links = dict(copies.dtypes)["vector"], ["label", "size", "key"], None
+    vector, run, links = dict(copies.dtypes)["vector"], ["label", "size", "run"], None
     for number in range(depths.agg(F.max("passes")).first()[0] or 0):
         start = scratch.mark()
         keyed = copies.join(depths.where(F.col("passes") > number), ["label", "size"]).select("label", "vector", "id", "size", "depth")
-        keyed = keyed.mapInArrow(_keys(number), f"label long, vector {vector}, id long, size int, depth int, key long")
-        found = _in_blocks(keyed, keyed, bucket).mapInArrow(_each(bucket, _link(threshold)), "a long, b long")
+        keyed = scratch.save(keyed.mapInArrow(_keys(number), f"label long, vector {vector}, id long, size int, depth int, key long, run long"))
+        near = _in_windows(keyed, scratch).mapInArrow(_each(["label", "size"], _link(threshold)), "a long, b long")
+        dense = _in_blocks(keyed, keyed, run, WINDOW).mapInArrow(_each(run, _link(threshold)), "a long, b long")
+        found = near.unionByName(dense)
         links = scratch.save((found if links is None else links.unionByName(found)).distinct())
-        if number:
-            scratch.drop(start - 1, start)
+        scratch.drop(start - 1 if number else start, start + 2)
     if links is None:
         component = classes.select("id", F.col("id").alias("component")).limit(0)
     else:

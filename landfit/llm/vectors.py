@@ -31,8 +31,12 @@ MISS = 1e-4
 BLOCK = 4096
 #: Vectors that stand closer than this in the order of a pass are compared.
 WINDOW = 1024
+#: In place of a second block: all rows of the piece of work.
+ALL = -1
 #: Comparisons that take as long as to hash and move a vector in a pass.
 MOVED = 1000
+#: Passes of one job; each adds two copies of the vectors to what the job shuffles.
+AT_ONCE = 4
 #: More passes than these are worth their cost only if they save comparisons.
 PASSES = 64
 #: Vectors of a label, about, from which the number of leading bits is chosen.
@@ -93,34 +97,42 @@ def _depth(threshold: float):
     return run
 
 
-def _keys(number: int):
-    """Add ``key``, the sign bits of pass ``number``, and ``run``, as many leading ones as the row's ``depth`` says."""
+def _keys(first: int):
+    """Sign bits ``key`` of each pass from ``first`` on, and ``run``, as many leading ones as the row's ``depth`` says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, keys = batch.column("size").to_numpy(), np.zeros(len(batch), np.int64)
+            size, passes, depth = (batch.column(name).to_numpy() for name in ("size", "passes", "depth"))
             for length in np.unique(size).tolist():
                 own = np.flatnonzero(size == length)
-                keys[own] = _signs(_matrix(batch.column("vector").take(pa.array(own))), number)
-            leading = keys >> (BITS - batch.column("depth").to_numpy().astype(np.int64))
-            yield batch.append_column("key", pa.array(keys)).append_column("run", pa.array(leading))
+                rows = _matrix(batch.column("vector").take(pa.array(own)))
+                for number in range(first, min(first + AT_ONCE, int(passes[own].max()))):
+                    used = passes[own] > number
+                    some, keys = own[used], _signs(rows[used], number)
+                    kept = batch.select(["label", "size", "id"]).take(pa.array(some))
+                    yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.full(len(some), number, np.int32)), pa.array(keys),
+                                                      pa.array(keys >> (BITS - depth[some].astype(np.int64)))], ["label", "size", "id", "number", "key", "run"])
     return run
 
 
-def _in_windows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows in the order of their keys, cut into tiles of a window's length, once for each pair of tiles to compare.
-
-    A tile is compared with itself and with the next one, so all vectors meet
-    that stand less than ``WINDOW`` apart, across the borders of tasks too.
-    """
-    order = ["label", "size", "key", "id"]
+def _in_order(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``keyed`` with ``place``, their position when all are sorted by pass, label and key."""
+    order = ["number", "label", "size", "key", "id"]
     placed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
     placed = scratch.save(placed).withColumns({"part": F.shiftright("place", 33), "place": F.col("place").bitwiseAND(F.lit((1 << 33) - 1))})
     parts = placed.groupBy("part").agg(F.count("*").alias("n"))  # a row per task of the sort
     before = F.coalesce(F.sum("n").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    rows = placed.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
-    rows = rows.withColumn("own", F.floor((F.col("before") + F.col("place")) / WINDOW).cast("int"))
-    pairs = F.array(*[F.struct((F.col("own") + i).alias("i"), (F.col("own") + j).alias("j")) for i, j in ((0, 0), (0, 1), (-1, 0))])
-    return _sorted_pairs(rows.select("label", "size", "vector", "id", "own", F.inline(pairs)), ["label", "size"])
+    placed = placed.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
+    return placed.withColumn("place", F.col("before") + F.col("place")).drop("part", "before")
+
+
+def _in_windows(placed: DataFrame) -> DataFrame:
+    """Rows cut into tiles of a window's length, once for their ``own`` tile ``i`` and once for the one before it.
+
+    A tile is compared with all rows that it gets, so all vectors meet that stand
+    less than ``WINDOW`` apart, across the borders of tasks too.
+    """
+    rows = placed.withColumns({"own": F.floor(F.col("place") / WINDOW).cast("int"), "run": F.lit(-1).cast("long")}).drop("key", "place")
+    return rows.withColumns({"i": F.explode(F.array(F.col("own"), F.col("own") - 1)), "j": F.lit(ALL)})
 
 
 def _sorted_pairs(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -128,7 +140,7 @@ def _sorted_pairs(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, members: DataFrame, group: list[str], over: int = 0) -> DataFrame:
-    """``rows`` once for each pair of blocks ``i``, ``j`` of their group that their ``own`` block is in, sorted by these.
+    """``rows`` once for each pair of blocks ``i``, ``j`` of their group that their ``own`` block is in.
 
     ``members`` has the columns of ``group`` for every row.  Groups of no more
     than ``over`` rows are left out.
@@ -138,8 +150,7 @@ def _in_blocks(rows: DataFrame, members: DataFrame, group: list[str], over: int
     rows = rows.join(large, group, "inner" if over else "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks")
-    return _sorted_pairs(rows, group)
+    return rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks")
 
 
 def _each(group: list[str], work: Callable[[pa.Table], pa.RecordBatch]):
@@ -161,7 +172,8 @@ def _each(group: list[str], work: Callable[[pa.Table], pa.RecordBatch]):
 def _near(group: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of the first block, a few at a time, those of the second, and which of them link."""
     ids, own, rows = group["id"].to_numpy(), group["own"].to_numpy(), _matrix(group["vector"].combine_chunks())
-    left, right = np.flatnonzero(own == group["i"][0].as_py()), np.flatnonzero(own == group["j"][0].as_py())
+    first, second = group["i"][0].as_py(), group["j"][0].as_py()
+    left, right = np.flatnonzero(own == first), np.flatnonzero((own == second) | (second == ALL))
     others = rows[right].T
     for start in range(0, len(left), 256):
         part = left[start:start + 256]
@@ -238,22 +250,22 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     depths = sizes.join(depths, ["label", "size"], "left").select("label", "size", F.coalesce("depth", F.lit(0)).alias("depth"), F.coalesce("passes", F.lit(1)).alias("passes"))
     depths = scratch.save(depths)
 
-    vector, run, links = dict(copies.dtypes)["vector"], ["label", "size", "run"], None
-    for number in range(depths.agg(F.max("passes")).first()[0] or 0):
+    run, links = ["number", "label", "size", "run"], None
+    for first in range(0, depths.agg(F.max("passes")).first()[0] or 0, AT_ONCE):
         start = scratch.mark()
-        keyed = copies.join(depths.where(F.col("passes") > number), ["label", "size"]).select("label", "vector", "id", "size", "depth")
-        keyed = scratch.save(keyed.mapInArrow(_keys(number), f"label long, vector {vector}, id long, size int, depth int, key long, run long"))
-        near = _in_windows(keyed, scratch).mapInArrow(_each(["label", "size"], _link(threshold)), "a long, b long")
-        dense = _in_blocks(keyed, keyed, run, WINDOW).mapInArrow(_each(run, _link(threshold)), "a long, b long")
-        found = near.unionByName(dense)
+        keyed = copies.join(depths.where(F.col("passes") > first), ["label", "size"]).select("label", "vector", "id", "size", "depth", "passes")
+        placed = _in_order(keyed.mapInArrow(_keys(first), "label long, size int, id long, number int, key long, run long"), scratch)
+        dense = _in_blocks(placed.drop("key", "place"), placed, run, WINDOW)
+        met = _in_windows(placed).unionByName(dense).join(copies.select("id", "label", "size", "vector"), ["id", "label", "size"])
+        found = _sorted_pairs(met, run).mapInArrow(_each(run, _link(threshold)), "a long, b long")
         links = scratch.save((found if links is None else links.unionByName(found)).distinct())
-        scratch.drop(start - 1 if number else start, start + 2)
+        scratch.drop(start - 1 if first else start, start + 1)
     if links is None:
         component = classes.select("id", F.col("id").alias("component")).limit(0)
     else:
         component = scratch.save(connected_components(links, scratch))
 
-    counts = _in_blocks(component.join(copies, "id"), component, ["component"]).mapInArrow(_each(["component"], _count(threshold)), "id long, links long")
+    counts = _sorted_pairs(_in_blocks(component.join(copies, "id"), component, ["component"]), ["component"]).mapInArrow(_each(["component"], _count(threshold)), "id long, links long")
     counts = counts.groupBy("id").agg(F.sum("links").alias("links"))
 
     found = copies.select("id", "copies").join(component, "id", "left").join(counts, "id", "left")

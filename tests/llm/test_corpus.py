@@ -197,8 +197,8 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
 def test_near_duplicate_vectors_of_large_labels(spark, monkeypatch, count, alike, window, passes):
     """A dense label, whose vectors all have much the same direction, and an even one that is searched in several passes."""
     monkeypatch.setattr(vectors, "WINDOW", window)
-    sorts, in_windows = [], vectors._in_windows
-    monkeypatch.setattr(vectors, "_in_windows", lambda *args: sorts.append(1) or in_windows(*args))
+    sorts, in_order = [], vectors._in_order
+    monkeypatch.setattr(vectors, "_in_order", lambda keyed, scratch: sorts.append(keyed.select("number").distinct().count()) or in_order(keyed, scratch))
     draw = np.random.default_rng(9)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
     centre = unit(draw.standard_normal(64))
@@ -211,21 +211,21 @@ def test_near_duplicate_vectors_of_large_labels(spark, monkeypatch, count, alike
     data = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(data).collect()}
     assert near.sum() >= 400 and [got[k] for k in range(len(rows))] == near.sum(1).tolist()
-    assert len(sorts) >= passes
+    assert sum(sorts) >= passes
 
 
 def test_windows_reach_over_the_borders_of_tasks(spark, monkeypatch):
     """All rows that stand less than a window apart in sorted order meet, in one label or the next."""
     monkeypatch.setattr(vectors, "WINDOW", 10)
-    rows = [(k % 2, [1.0], k, 1, k // 3) for k in range(400)]
-    keyed = spark.createDataFrame(rows, "label long, vector array<double>, id long, size int, key long").repartition(5)
+    rows = [(k % 2, 0, k, 1, k // 3, 0) for k in range(400)]
+    keyed = spark.createDataFrame(rows, "label long, number int, id long, size int, key long, run long").repartition(5)
     met = set()
-    pairs = vectors._in_windows(keyed, Scratch(spark)).groupBy("label", "size", "i", "j").agg(F.collect_list(F.struct("own", "id")).alias("rows"))
+    pairs = vectors._in_windows(vectors._in_order(keyed, Scratch(spark))).groupBy("label", "size", "i").agg(F.collect_list(F.struct("own", "id")).alias("rows"))
     for r in pairs.collect():
-        met |= {(a.id, b.id) for a in r.rows for b in r.rows if a.own == r.i and b.own == r.j}
+        met |= {(a.id, b.id) for a in r.rows for b in r.rows if a.own == r.i}
     for label in (0, 1):
-        order = sorted((key, k) for own, _, k, _, key in rows if own == label)
-        assert all((a[1], b[1]) in met for place, a in enumerate(order) for b in order[place + 1:place + 10])
+        order = sorted((key, k) for own, _, k, _, key, _ in rows if own == label)
+        assert all({(a[1], b[1]), (b[1], a[1])} & met for place, a in enumerate(order) for b in order[place + 1:place + 10])
     assert all((a - b) % 2 == 0 for a, b in met)
 
 

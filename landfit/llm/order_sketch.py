@@ -10,7 +10,6 @@ their edit distance.  All of it is built-in column functions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from pyspark.sql import Window as W
 
 #: Lowest bits of a packed value, which hold a position; longer texts reuse positions after 2^24 words.
 PLACE = (1 << 24) - 1
-#: Blocks of neighbouring ids are at least so wide, and there are at most so many.
-BLOCK, BLOCKS = 1024, 16_384
+#: Documents of a block of neighbouring ids, about, and how many blocks there are at most.
+BLOCK, BLOCKS = 1024, 4096
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,7 +31,7 @@ def _before(ascending: Column, value: Column, steps: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ascending, n + step - 1) < value, n + step).otherwise(n))
 
 
-def fingerprint(text: Column | str, words: int = 3, runs: int = 2, slots: int = 32) -> Column:
+def fingerprint(text: Column | str, words: int = 3, runs: int = 2, slots: int = 64) -> Column:
     """``array<int>`` of ``slots`` values, each made of ``runs`` runs of ``words`` words.
 
     Words stand between ASCII white space.  Runs at the end of a text are
@@ -88,21 +87,29 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 def with_next(docs: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the document with the next smaller id; the smallest is followed by the largest.
 
-    Neighbouring ids are blocks of a bounded number, each ordered on its own.
-    The largest document of a block also goes to the block above, where it
-    follows the smallest.  Null ids come after all others; of rows that repeat
-    an id, any order may result.
+    Neighbouring ids are blocks, each ordered on its own.  They are cut at
+    approximate quantiles of the ids, so they hold about as many documents each
+    however the ids are spread.  The largest document of a block also goes to the
+    block above, where it follows the smallest.  Null ids come after all others;
+    of rows that repeat an id, any order may result.  Columns that already have
+    the name of a new one are replaced.
     """
-    ends = docs.agg(F.min(id_column), F.max(id_column)).first()
-    low, high = ends if ends[0] is not None else (0, 0)
-    width = max(BLOCK, ceil((high - low + 1) / BLOCKS))
-    docs = docs.withColumn("block", F.floor((F.coalesce(F.col(id_column), F.lit(low)) - low) / width).cast("int"))
-    tops = docs.groupBy("block").agg(F.max(id_column).alias(id_column))
+    count = docs.agg(F.count(id_column)).first()[0]
+    blocks = min(BLOCKS, count // BLOCK + 1)
+    shares = [k / blocks for k in range(1, blocks)]
+    cuts = sorted(set(docs.agg(F.percentile_approx(id_column, shares, 10 * BLOCKS)).first()[0] or [])) if shares else []
+    steps = F.array(*(F.lit(1 << k) for k in range(len(cuts).bit_length() - 1, -1, -1)))
+    block = _before(F.lit(cuts), F.col("id"), steps) if cuts else F.lit(0)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id")).withColumn("block", block)
+
+    tops = rows.groupBy("block").agg(F.max("id").alias("id"))
     above = F.coalesce(F.lead("block").over(W.orderBy("block")), F.first("block").over(W.orderBy("block")))
-    guests = tops.select(id_column, above.alias("above"))  # at most BLOCKS + 1 rows
-    docs = docs.join(F.broadcast(guests), id_column, "left")
-    docs = docs.withColumn("guest", F.explode(F.when(F.col("above").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
-    docs = docs.withColumn("block", F.when(F.col("guest"), F.col("above")).otherwise(F.col("block")))
-    order = W.partitionBy("block").orderBy("guest", F.col(id_column).desc_nulls_last())
-    docs = docs.withColumns({f"next_{name}": F.lead(name).over(order) for name in columns})
-    return docs.where("not guest").drop("guest", "block", "above")
+    guests = tops.select("id", above.alias("above"))  # at most BLOCKS rows
+    rows = rows.join(F.broadcast(guests), "id", "left")
+    rows = rows.withColumn("guest", F.explode(F.when(F.col("above").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    rows = rows.withColumn("block", F.when(F.col("guest"), F.col("above")).otherwise(F.col("block")))
+    order = W.partitionBy("block").orderBy("guest", F.col("id").desc_nulls_last())
+    new = {f"next_{name}": F.lead(F.col("row")[name]).over(order) for name in columns}
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in new]
+    found = rows.withColumns({f"new_{k}": value for k, value in enumerate(new.values())}).where("not guest")
+    return found.select(*kept, *(F.col(f"new_{k}").alias(name) for k, name in enumerate(new)))

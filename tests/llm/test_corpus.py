@@ -6,6 +6,7 @@ All texts, numbers and addresses below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 
@@ -245,6 +246,50 @@ def test_next_document_by_descending_id(spark):
     assert got == {k: f"t{other}" for k, other in zip(ids, [ids[-1], *ids[:-1]])}
 
 
+def test_next_document_of_unevenly_spread_ids(spark, monkeypatch):
+    """One id far above the others leaves the blocks as they are, and callers' columns come through."""
+    monkeypatch.setattr(order_sketch, "BLOCK", 10)
+    ids = [*range(0, 900, 3), 2**60]
+    docs = spark.createDataFrame([(k, f"t{k}", "a", "b", "c") for k in ids], "doc_id long, text string, guest string, block string, id string").repartition(4)
+    rows = order_sketch.with_next(docs, "doc_id", ["text"])
+    assert rows.columns == [*docs.columns, "next_text"]
+    got = rows.collect()
+    assert {r.doc_id: r.next_text for r in got} == {k: f"t{other}" for k, other in zip(ids, [ids[-1], *ids[:-1]])}
+    assert len(got) == len(ids) and {(r.guest, r.block, r.id) for r in got} == {("a", "b", "c")}
+    assert order_sketch.with_next(docs.limit(0), "doc_id", ["text"]).count() == 0
+
+
+def test_fingerprint_job_equals_plain_python(spark):
+    """Every document's edited text and the likeness of fingerprints, worked out again in Python."""
+    texts = {r.doc_id: r.text or "" for r in jobs.table(spark, tables_dir(), "documents").select("doc_id", "text").collect()}
+    order = sorted(texts, reverse=True)
+    after = dict(zip(order, [*order[1:], order[0]]))
+    got = {r.doc_id: r for r in jobs.fingerprint_documents(spark, tables_dir()).collect()}
+    assert got.keys() == texts.keys()
+    slots = lambda sketch: [sketch[k:k + 8] for k in range(0, len(sketch), 8)]
+    alike = lambda a, b: np.mean([x == y for x, y in zip(slots(a), slots(b), strict=True)])
+    for k, r in got.items():
+        text, half = texts[k], len(texts[k]) // 2
+        edited = text[:len(text) - half] + texts[after[k]][:half]
+        assert r.n_chars == len(text) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.near_edited == alike(r.fingerprint, r.edited_fingerprint) and r.near_next == alike(r.fingerprint, got[after[k]].fingerprint)
+    long = [r for k, r in got.items() if len(texts[k]) > 200]
+    assert np.mean([r.near_edited > r.near_next for r in long]) > 0.95
+
+
+def test_encoding_job_equals_tiktoken(spark):
+    path = byte_pairs.default_ranks()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    coder = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in jobs.table(spark, tables_dir(), "documents").select("doc_id", "text").collect()}
+    got = {r.doc_id: r for r in jobs.encode_documents(spark, tables_dir()).collect()}
+    assert got.keys() == texts.keys()
+    for k, text in texts.items():
+        ids = coder.encode_ordinary(text)
+        assert (got[k].n_tokens, got[k].ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+        assert got[k].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_token_shards_and_keyed_access(spark):
     path = token_files.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)

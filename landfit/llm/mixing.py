@@ -21,6 +21,8 @@ from landfit.llm.shared import Scratch
 BLOCK = 1024
 #: Exponents tried in one pass over the sources' token counts; each pass narrows the range as much.
 TRIED = 32
+#: Ranges of a source's order that are summed up before the one in which a pass ends is searched.
+RANGES = 4096
 
 
 def words(text: Column | str) -> Column:
@@ -65,6 +67,25 @@ def exponent(sources: DataFrame, entropy: float | None = None, repeats: float |
     return found
 
 
+def _reached(parts: DataFrame, limits: DataFrame) -> DataFrame:
+    """The ``place`` at which each source's running sum of tokens reaches its limit.
+
+    ``parts`` has ``mixed``, ``place`` (a hash) and ``tokens``; ``limits`` has
+    ``mixed`` and ``left``, no more than the source's sum.  The result's ``left``
+    is what the limit leaves for that place.  Sums of ``RANGES`` ranges of places
+    come first, then those in the range where the limit lies, so that no task has
+    to sort a whole source.
+    """
+    def step(sums: DataFrame, limits: DataFrame, place: str) -> DataFrame:
+        before = F.sum("tokens").over(W.partitionBy("mixed").orderBy(place).rowsBetween(W.unboundedPreceding, -1))
+        sums = sums.withColumn("before", F.coalesce(before, F.lit(0))).join(limits, "mixed")
+        return sums.where("before < left and before + tokens >= left").select("mixed", place, (F.col("left") - F.col("before")).alias("left"))
+
+    parts = parts.groupBy("mixed", "place").agg(F.sum("tokens").alias("tokens")).withColumn("range", F.floor(F.col("place") / (2.0**64 / RANGES)))
+    ranges = step(parts.groupBy("mixed", "range").agg(F.sum("tokens").alias("tokens")), limits, "range")
+    return step(parts.join(ranges.select("mixed", "range"), ["mixed", "range"]), ranges.select("mixed", "left"), "place")
+
+
 def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", tokens: Column | None = None,
         entropy: float | None = None, repeats: float | None = 2.0, budget: int | None = None, seed: int = 0,
         scratch: Scratch | None = None) -> DataFrame:
@@ -101,15 +122,13 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
     # Where the last, partial pass ends: the block first, then the document in it.
     block_order = F.xxhash64(F.lit(seed), "full", "block")
     id_order = F.xxhash64(F.lit(seed + 1), "full", "id")
-    partial = blocks.withColumnRenamed("tokens", "size").join(sources.where("rest > 0"), "mixed")
-    partial = partial.withColumn("b", block_order)
-    before = F.sum("size").over(W.partitionBy("mixed").orderBy("b", "block").rowsBetween(W.unboundedPreceding, -1))
-    last = partial.withColumn("before", F.coalesce(before, F.lit(0))).where("before < rest and before + size >= rest")
-    last = last.select("mixed", "block", "full", "b", (F.col("rest") - F.col("before")).alias("left"))
-    inside = sizes.join(last, ["mixed", "block"]).withColumn("d", id_order)
-    running = F.sum("tokens").over(W.partitionBy("mixed").orderBy("d").rangeBetween(W.unboundedPreceding, 0))
-    inside = inside.withColumn("running", running).where("running >= left")
-    end = inside.groupBy("mixed").agg(F.min("b").alias("end_b"), F.min("d").alias("end_d"))
+    partial = sources.where("rest > 0").select("mixed", "full", "rest")
+    ordered = blocks.join(partial, "mixed").select("mixed", "block", block_order.alias("place"), "tokens")
+    last = _reached(ordered, partial.select("mixed", F.col("rest").alias("left")))
+    last = scratch.save(ordered.join(last, ["mixed", "place"]).join(partial, "mixed").select("mixed", "block", "full", "left", F.col("place").alias("end_b")))
+    inside = sizes.join(last.select("mixed", "block", "full"), ["mixed", "block"]).select("mixed", id_order.alias("place"), "tokens")
+    end = _reached(inside, last.select("mixed", "left")).select("mixed", F.col("place").alias("end_d"))
+    end = last.select("mixed", "end_b").join(end, "mixed")
     plan = scratch.save(sources.join(end, "mixed", "left").select("mixed", "passes", "full", "end_b", "end_d"))
 
     kept = F.struct(*(docs[x] for x in docs.columns if x not in ("epoch", "position")))

@@ -100,6 +100,28 @@ def test_mixing_fills_each_part_of_the_budget(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_mixing_cuts_a_pass_where_the_budget_ends(spark, kind):
+    """Documents of many lengths, one source with most of them, and rows without an id."""
+    rows = [(None if k % 50 == 7 else k * 700, "hot" if k % 8 else ["b", None][k % 16 // 8], "w " * (k * 7919 % 40)) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+    size, longest, unnamed = {}, {}, {}
+    for k, source, text in rows:
+        n = len(text.split())
+        size[source] = size.get(source, 0) + n
+        longest[source] = max(longest.get(source, 0), n)
+        unnamed[source] = unnamed.get(source, 0) + n * (k is None)
+    budget = 100_000
+    got = mixing.mix(docs, repeats=None, entropy=1.0, budget=budget).withColumn("n", mixing.words("text"))
+    found = {(r.source, r.epoch): r for r in got.groupBy("source", "epoch").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()}
+    for source, whole in size.items():
+        full, rest = divmod(budget / 3, whole)
+        assert all(found[source, epoch].n == whole for epoch in range(int(full)))
+        cut = found[source, int(full)].n
+        assert rest - 1 <= cut < rest + max(longest[source], unnamed[source])
+        assert (source, int(full) + 1) not in found
+
+
 def test_pseudonyms_keep_form_and_links():
     key = b"k" * 32
     text = "Mail anna.b7@mail.example.org, +1 (212) 555-0143, 4111 1111 1111 1111, 8.8.4.4, 1984-02-29 and 078-05-1120. v4.0.1, 12345 stays."

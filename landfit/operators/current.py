@@ -7,6 +7,7 @@ landing time) are one delivery, and a later delivery replaces an earlier one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,11 +49,19 @@ def redelivery_report(tagged_lines: DataFrame) -> DataFrame:
     ``tagged_lines`` carries a ``source`` column (see ``with_source``).  Text
     versions are compared byte for byte; the current text is that of the
     latest delivery.
+
+    Distinct counts multiply their input, texts included, so the lines with more
+    than one landing time are found first, without their text, and only those
+    are counted.
     """
     key = ["source", "file_name", "line_no"]
+    times = tagged_lines.groupBy(*key).agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    again = times.where(F.col("first") < F.col("last")).select(*[F.col(c).alias(f"_{c}") for c in key])
+    same_line = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
     latest = F.max(F.struct("landed_at", "line"))
     return (
-        tagged_lines.groupBy(*key)
+        tagged_lines.join(again, same_line, "left_semi")
+        .groupBy(*key)
         .agg(
             F.count_distinct("landed_at").alias("deliveries"),
             F.count_distinct("line").alias("versions"),

@@ -51,3 +51,9 @@ def test_current_lines_shuffle_once_on_the_line_key(spark):
     plan = plan_text(cars.drop_header_cars(spark, data_dir("sf0.001")))
     assert plan.count("Exchange (") == 1
     assert "hashpartitioning(file_name" in plan and "line_no" in plan
+
+
+def test_redelivery_counts_only_lines_that_landed_twice(spark):
+    tree = plan_text(landing.redelivery_report(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    # Parents come first: rows are multiplied for the distinct counts after all others are gone.
+    assert -1 < tree.find("Expand") < tree.find("LeftSemi")

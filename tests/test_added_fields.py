@@ -56,3 +56,17 @@ def test_extra_fields_of_contacts(spark, tables):
     split = clients.clean_clients(spark, data_dir(tables)).count()
     assert all(r.n_train + r.n_test == split and 0 <= r.auc_test <= 1 for r in got.values())
     assert got["all"].auc_train >= got["none"].auc_train
+
+
+def test_models_share_their_passes_over_the_rows(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    rows = [("train" if a < 0.7 else "test", float(b < 0.4 + 0.3 * a), float(a), float(c), f"v{int(9 * b)}") for a, b, c in draw.random((400, 3))]
+    df = added_fields.with_indicators(spark.createDataFrame(rows, "split string, y double, a double, c double, t string"), ["t"])
+    passes, total = [], added_fields._total
+    monkeypatch.setattr(added_fields, "_total", lambda *args: passes.append(1) or total(*args))
+    together = {r.added: r for r in added_fields.compare_added_fields(df, "y", ["a"], ["c", "t"]).collect()}
+    assert 2 < len(passes) < 15  # four models
+    # Models of many features are fitted one by one, with the same result.
+    monkeypatch.setattr(added_fields, "MANY_FEATURES", 2)
+    for r in added_fields.compare_added_fields(df, "y", ["a"], ["c", "t"]).collect():
+        assert np.allclose(r[1:], together[r.added][1:], atol=1e-4)
